@@ -17,6 +17,7 @@ from commitlens.operators.commits import (COMMIT_KEY, CUDA_SUFFIXES, commit_file
                                           distinct_files, earliest_rows)
 from commitlens.operators.graph import min_label_components
 from commitlens.plans.common import pattern_sets
+from commitlens.plans.mining import LOAD_PATTERN_SETS_SQL
 from commitlens.sources.tables import Tables
 
 
@@ -172,6 +173,15 @@ def repeated_messages(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("n_commits") > 1))
 
 
+PATTERN_HIT_COUNTS_SQL = f"""
+WITH p AS (SELECT pattern_set, pattern_id, regex FROM ({LOAD_PATTERN_SETS_SQL}) WHERE valid)
+SELECT p.pattern_set, p.pattern_id, p.regex,
+       (SELECT COUNT(DISTINCT (c.repo_url, c.commit_hash)) FROM commit_log c
+        WHERE regexp_matches(c.message, p.regex)) AS n_commits
+FROM p
+"""
+
+
 def pattern_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct commits each valid regex matches anywhere in history; zero when none."""
     sets = pattern_sets(spark, base)
