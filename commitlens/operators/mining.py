@@ -36,28 +36,37 @@ def matched_set_names(message: Column, sets: list[PatternSet]) -> list[Column]:
 
 
 def label_commits(commit_log: DataFrame, sets: list[PatternSet]) -> DataFrame:
-    """Per commit matching at least one set: key, least project_name, ``sets`` array.
+    """Per commit matching at least one set: key and the ``sets`` array of matching set names.
 
     A commit matches a set when any of its rows has a message in which some
-    regex of the set is found.
+    regex of the set is found. Regexes run inside the partial aggregation, so
+    only keys and flags are shuffled.
     """
     flags = [F.bool_or(flag).alias(f"_set{i}")
              for i, flag in enumerate(matched_set_names(F.col("message"), sets))]
     if not flags:
-        return commit_log.select(*COMMIT_KEY, "project_name",
-                                 F.array().cast("array<string>").alias("sets")).limit(0)
-    per_commit = commit_log.groupBy(*COMMIT_KEY).agg(F.min("project_name").alias("project_name"), *flags)
+        return commit_log.select(*COMMIT_KEY, F.array().cast("array<string>").alias("sets")).limit(0)
+    per_commit = commit_log.groupBy(*COMMIT_KEY).agg(*flags)
     names = F.array_compact(F.array(*[F.when(F.col(f"_set{i}"), F.lit(s.name)) for i, s in enumerate(sets)]))
-    return (per_commit.select(*COMMIT_KEY, "project_name", names.alias("sets"))
-            .where(F.size("sets") > 0))
+    return per_commit.select(*COMMIT_KEY, names.alias("sets")).where(F.size("sets") > 0)
 
 
 def _labelled_with_stats(commit_log: DataFrame, changed_files: DataFrame, sets: list[PatternSet],
                          suffixes: tuple[str, ...]) -> DataFrame:
+    """Matching commits with their file statistics and least project name.
+
+    The labelled keys filter changed_files and commit_log before their shuffles
+    (a broadcast semi join when the matches are small, chosen at run time); the
+    three uses of the labelled commits share one exchange, so every message is
+    searched once.
+    """
     labelled = label_commits(commit_log, sets)
-    files = changed_files.join(labelled.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
-    stats = commit_file_stats(files, suffixes)
-    return labelled.join(stats, COMMIT_KEY, "inner").where(F.col("touches_suffix"))
+    keys = labelled.select(*COMMIT_KEY)
+    stats = commit_file_stats(changed_files.join(keys, COMMIT_KEY, "left_semi"), suffixes)
+    names = (commit_log.select(*COMMIT_KEY, "project_name").join(keys, COMMIT_KEY, "left_semi")
+             .groupBy(*COMMIT_KEY).agg(F.min("project_name").alias("project_name")))
+    return (labelled.join(stats, COMMIT_KEY, "inner").where(F.col("touches_suffix"))
+            .join(names, COMMIT_KEY, "inner"))
 
 
 def to_match_rows(df: DataFrame) -> DataFrame:
