@@ -134,3 +134,23 @@ def test_catalog_csv_round_trip(spark):
     assert [tuple(r) for r in back] == [(r[0], r[1], r[2], r[3], r[4], r[6], r[5]) for r in rows]
     header = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).readline()
     assert header.strip() == "Serial No,Name,Description,Stars,Forks,Last Commit,Repository URL"
+
+
+def test_result_files_read_by_position(spark):
+    from commitlens.sources.results import parse_result_lines, read_result_files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up result file: ten-name header over six-value rows, a quoted name, a repeat, a blank line.
+    text = ("Project Name,Commit URL,Commit Hash,Message,Commit Date,Author Name,Additions,Deletions,"
+            "Lines changed,Files Changed\r\n"
+            '"lib, fork",https://x/o/lib/commit/abc,1,2,3,1\r\n'
+            "app,https://x/o/app/commit/def,4,0,4,2\r\n"
+            "app,https://x/o/app/commit/def,4,0,4,2\r\n"
+            "\r\n")
+    with open(os.path.join(folder, "mining_result_01022024_node-1_p2_2.csv"), "w", newline="") as fh:
+        fh.write(text)
+    lines = read_result_files(spark, os.path.join(folder, "mining_result_*.csv"))
+    got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    assert got[1] == (2, '"lib, fork",https://x/o/lib/commit/abc,1,2,3,1') and len(got) == 5
+    rows = parse_result_lines(lines).orderBy("line_no").collect()
+    assert [(r.pattern_set, r.project_name, r.files_changed) for r in rows] == [
+        ("p2", "lib, fork", 1), ("p2", "app", 2), ("p2", "app", 2)]
