@@ -53,3 +53,56 @@ def window_coverage(spark: SparkSession, base: str, result_cap: int = 1000) -> D
     return (agg.where(F.col("t").isNotNull())
             .select(F.col("run_id").cast("bigint"), "window_start", F.col("t.total").alias("total_count"),
                     "items_delivered", (F.col("t.total") > result_cap).alias("saturated")))
+
+
+# DuckDB statements of the search-page jobs' results, used by the tests.
+EARLIEST_FETCH_SQL = """
+SELECT *, min(CASE WHEN status <> 200 THEN page END) OVER (PARTITION BY run_id, window_start) AS ff
+FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM search_responses
+      QUALIFY row_number() OVER (PARTITION BY run_id, window_start, page ORDER BY fetched_at, fetch_id) = 1)
+"""
+
+_HAS_ITEMS = "COALESCE(json_type(body, '$.items') = 'ARRAY', false)"
+_USED = "(ff IS NULL OR page < ff)"
+
+CATALOG_FROM_SEARCH_PAGES_SQL = f"""
+WITH u AS (SELECT * FROM ({EARLIEST_FETCH_SQL}) WHERE {_USED} AND {_HAS_ITEMS}),
+i AS (SELECT run_id, window_start, page, body, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos FROM u),
+x AS (SELECT run_id, window_start, page, pos, json_extract(body, '$.items[' || pos || ']') AS it FROM i)
+SELECT CAST(run_id AS BIGINT) AS run_id,
+       row_number() OVER (PARTITION BY run_id ORDER BY window_start, page, pos) AS serial_no,
+       it->>'name' AS name, it->>'description' AS description,
+       CAST(it->>'stargazers_count' AS BIGINT) AS stars, CAST(it->>'forks_count' AS BIGINT) AS forks,
+       try_strptime(it->>'pushed_at', '%Y-%m-%dT%H:%M:%SZ') AS pushed_at, it->>'html_url' AS repo_url
+FROM x
+"""
+
+SEARCH_PAGE_AUDIT_SQL = f"""
+WITH w AS (SELECT run_id, window_start, COUNT(*) AS fetches, COUNT(DISTINCT page) AS pages
+           FROM search_responses GROUP BY ALL),
+c AS ({EARLIEST_FETCH_SQL})
+SELECT w.run_id, w.window_start, w.fetches, w.pages, CAST(MIN(c.ff) AS INTEGER) AS first_failed_page,
+       COUNT(*) FILTER (WHERE {_USED}) AS pages_used,
+       COUNT(*) FILTER (WHERE c.page > c.ff AND c.status = 200) AS lost_pages,
+       CAST(COALESCE(SUM(CASE WHEN {_USED} AND {_HAS_ITEMS} THEN json_array_length(body, '$.items') ELSE 0 END), 0)
+            AS BIGINT) AS items_used,
+       COUNT(*) FILTER (WHERE {_USED} AND NOT {_HAS_ITEMS}) AS bad_bodies
+FROM w JOIN c USING (run_id, window_start)
+GROUP BY w.run_id, w.window_start, w.fetches, w.pages
+"""
+
+WINDOW_COVERAGE_SQL = """
+WITH e AS (SELECT * FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body)
+                          FROM search_responses) WHERE status = 200 AND body IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY run_id, window_start, page ORDER BY fetched_at, fetch_id) = 1),
+t AS (SELECT run_id, window_start,
+             arg_min(CAST(json_extract(body, '$.total_count') AS BIGINT), (page, fetched_at, fetch_id)) AS total_count
+      FROM e WHERE json_type(body, '$.total_count') IN ('BIGINT', 'UBIGINT', 'INTEGER') GROUP BY ALL),
+n AS (SELECT run_id, window_start,
+             CAST(SUM(CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN json_array_length(body, '$.items') ELSE 0 END)
+                  AS BIGINT) AS items_delivered
+      FROM e GROUP BY ALL)
+SELECT CAST(t.run_id AS BIGINT) AS run_id, t.window_start, t.total_count, n.items_delivered,
+       t.total_count > 1000 AS saturated
+FROM t JOIN n USING (run_id, window_start)
+"""

@@ -23,8 +23,14 @@ PAGE_KEY = ["run_id", "window_start", "page"]
 
 
 def parsed_body(body):
-    """The body parsed with ``BODY_SCHEMA``; NULL for NULL or invalid JSON."""
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    """The body parsed with ``BODY_SCHEMA``; NULL for NULL or invalid JSON.
+
+    Spark returns partial values for truncated JSON; the corrupt-record column
+    marks such bodies so that they count as unparsable rather than half-read.
+    """
+    parsed = F.from_json(body, BODY_SCHEMA + ", _corrupt STRING",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.when(parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed.dropFields("_corrupt"))
 
 
 def earliest_fetches(pages: DataFrame) -> DataFrame:
