@@ -326,3 +326,14 @@ def sample_matches_for_review(spark: SparkSession, base: str, k: int = 50, seed:
     keyed = m.withColumn("_r", F.xxhash64(F.lit(seed), "pattern_set", "repo_url", "commit_hash"))
     ranked = top_k(keyed, ["pattern_set"], [F.asc("_r"), F.asc("repo_url"), F.asc("commit_hash")], k, "_rank")
     return ranked.select(*m.columns)
+
+
+TOP_MESSAGE_TERMS_SQL = rf"""
+WITH t AS (SELECT DISTINCT m.pattern_set, m.repo_url, m.commit_hash,
+                  unnest(regexp_extract_all(lower(f.message), '[\p{{L}}\p{{Nd}}]+')) AS term
+           FROM {M} m JOIN ({COMMIT_FACTS_SQL}) f USING (repo_url, commit_hash)),
+c AS (SELECT pattern_set, term, COUNT(*) AS n_commits FROM t GROUP BY ALL)
+SELECT pattern_set, CAST(rank AS INTEGER) AS rank, term, n_commits FROM (
+  SELECT *, row_number() OVER (PARTITION BY pattern_set ORDER BY n_commits DESC, term) AS rank FROM c)
+WHERE rank <= 30
+"""

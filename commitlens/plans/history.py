@@ -240,6 +240,17 @@ def fork_families(spark: SparkSession, base: str) -> DataFrame:
     return fam.join(sizes, "family").select("repo_url", "family", "family_size")
 
 
+# SQL white-space class and canonical-key expression matching functions.urls.
+SQL_WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def canonical_url_sql(col: str) -> str:
+    """DuckDB expression of the canonical repository key of ``col``."""
+    t = f"lower(regexp_replace({col}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g'))"
+    return (f"CASE WHEN regexp_matches({t}, '^https?://') THEN regexp_replace(regexp_replace(regexp_replace("
+            f"{t}, '/tree/.*$', ''), '/+$', ''), '\\.git$', '') END")
+
+
 NORMALIZE_REPO_URLS_SQL = r"""
 WITH u AS (SELECT repo_url FROM repo_listing UNION SELECT repo_url FROM catalog_entries
            UNION SELECT repo_url FROM commit_log),
@@ -302,3 +313,10 @@ def count_lookup_vs_true_count(spark: SparkSession, base: str) -> DataFrame:
         "true_count", F.coalesce("true_count", F.lit(0)).cast("bigint"))
     capped = F.coalesce((F.col("commits_listed") == 30) & (F.col("true_count") > 30), F.lit(False))
     return joined.select("owner", "repo", "commits_listed", "true_count", capped.alias("capped"))
+
+
+APPROX_TOP_MESSAGE_TERMS_SQL = r"""
+WITH m AS (SELECT repo_url, commit_hash, arg_min(message, (ingested_at, message)) AS message FROM commit_log GROUP BY ALL),
+t AS (SELECT DISTINCT repo_url, commit_hash, unnest(regexp_extract_all(lower(message), '[\p{L}\p{Nd}]+')) AS term FROM m)
+SELECT term, COUNT(*) AS est_count FROM t GROUP BY ALL ORDER BY est_count DESC, term LIMIT 100
+"""

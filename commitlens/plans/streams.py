@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlens.plans.common import pattern_sets
+from commitlens.plans.mining import MINE_COMMITS_SQL
+from commitlens.plans.results import VALID_RESULT_ROWS_SQL
 from commitlens.sources.store import read_current
 from commitlens.sources.tables import Tables, table_path
 from commitlens.session import scratch_path
@@ -93,3 +95,61 @@ def stream_result_ingest(spark: SparkSession, base: str) -> DataFrame:
     jobs.start_result_ingest(_stream(spark, base, "result_lines"), f"{run}/out", f"{run}/quarantine",
                              f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/out")
+
+
+# DuckDB statements of the final tables the streams converge to, used by the tests.
+STREAM_COMMIT_COUNTS_UPSERT_SQL = """
+SELECT repo_url, COUNT(DISTINCT commit_hash) AS commit_count, MAX(ingested_at) AS last_ingested_at
+FROM commit_log GROUP BY ALL
+"""
+
+STREAM_COMMIT_DEDUP_SQL = """
+SELECT repo_url, commit_hash, ingested_at AS first_ingested_at,
+       COUNT(*) OVER (PARTITION BY repo_url, commit_hash) AS deliveries, message, committed_at, author_name
+FROM commit_log
+QUALIFY row_number() OVER (PARTITION BY repo_url, commit_hash
+                           ORDER BY ingested_at, message, committed_at, author_name) = 1
+"""
+
+STREAM_INGEST_RATE_HOURLY_SQL = """
+SELECT date_trunc('hour', ingested_at) AS hour_start, COUNT(*) AS rows,
+       COUNT(DISTINCT (repo_url, commit_hash)) AS commits, COUNT(DISTINCT repo_url) AS repos
+FROM commit_log GROUP BY ALL
+"""
+
+STREAM_MATCH_COUNTS_BY_DAY_SQL = f"""
+SELECT m.pattern_set, CAST(a.arrived AS DATE) AS day, COUNT(*) AS n_matches
+FROM ({MINE_COMMITS_SQL}) m
+JOIN (SELECT repo_url, commit_hash, MIN(ingested_at) AS arrived FROM commit_log GROUP BY ALL) a
+  USING (repo_url, commit_hash)
+GROUP BY ALL
+"""
+
+STREAM_FIRST_MATCH_ALERTS_SQL = f"""
+SELECT m.pattern_set, m.repo_url, arg_min(m.commit_hash, (a.arrived, m.commit_hash)) AS commit_hash,
+       MIN(a.arrived) AS arrived_at
+FROM ({MINE_COMMITS_SQL}) m
+JOIN (SELECT repo_url, commit_hash, MIN(ingested_at) AS arrived FROM commit_log GROUP BY ALL) a
+  USING (repo_url, commit_hash)
+GROUP BY ALL
+"""
+
+STREAM_CATALOG_FROM_PAGES_SQL = """
+WITH u AS (SELECT * FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM search_responses)
+           WHERE status = 200 AND json_type(body, '$.items') = 'ARRAY'),
+i AS (SELECT fetch_id, fetched_at, body,
+             unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos FROM u),
+x AS (SELECT fetch_id, fetched_at, pos, json_extract(body, '$.items[' || pos || ']') AS it FROM i)
+SELECT it->>'html_url' AS repo_url, it->>'name' AS name, it->>'description' AS description,
+       CAST(it->>'stargazers_count' AS BIGINT) AS stars, CAST(it->>'forks_count' AS BIGINT) AS forks,
+       try_strptime(it->>'pushed_at', '%Y-%m-%dT%H:%M:%SZ') AS pushed_at, fetch_id
+FROM x WHERE it->>'html_url' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY it->>'html_url' ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1
+"""
+
+STREAM_RESULT_INGEST_SQL = f"""
+SELECT DISTINCT pattern_set, project_name, commit_url, insertions, deletions, lines_changed, files_changed
+FROM ({VALID_RESULT_ROWS_SQL})
+"""
+
+MINE_INCREMENTALLY_SQL = MINE_COMMITS_SQL
