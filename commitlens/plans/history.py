@@ -226,6 +226,16 @@ def approx_top_message_terms(spark: SparkSession, base: str, k: int = 100) -> Da
 
 
 
+FORK_FAMILIES_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT repo_url, commit_hash FROM commit_log),
+e AS (SELECT DISTINCT a.repo_url AS s, b.repo_url AS t FROM p a JOIN p b USING (commit_hash) WHERE a.repo_url <> b.repo_url),
+r(node, label) AS (SELECT DISTINCT repo_url, repo_url FROM p
+                   UNION SELECT e.t, r.label FROM r JOIN e ON e.s = r.node),
+f AS (SELECT node AS repo_url, MIN(label) AS family FROM r GROUP BY ALL)
+SELECT repo_url, family, COUNT(*) OVER (PARTITION BY family) AS family_size FROM f
+"""
+
+
 def fork_families(spark: SparkSession, base: str) -> DataFrame:
     """Repositories grouped into families connected through shared commit hashes."""
     log = Tables(spark, base).commit_log
