@@ -316,8 +316,11 @@ def count_lookup_vs_true_count(spark: SparkSession, base: str) -> DataFrame:
                .groupBy(F.lower("owner").alias("owner"), F.lower("repo").alias("repo"))
                .agg(F.max(F.struct("requested_at", "lookup_id", "commits_listed")).alias("l"))
                .select("owner", "repo", F.col("l.commits_listed").alias("commits_listed")))
-    keyed = url_keys(t.commit_log.select("repo_url").distinct()).where(F.col("owner").isNotNull())
-    true = (t.commit_log.select("repo_url", "commit_hash").join(keyed, "repo_url")
+    # Keys are computed per row rather than joined on repo_url, so a repository
+    # holding a large share of history is never gathered into one join task.
+    owner, repo = owner_and_repo(canonical_url(F.col("repo_url")))
+    true = (t.commit_log.select(owner.alias("owner"), repo.alias("repo"), "commit_hash")
+            .where(F.col("owner").isNotNull())
             .groupBy("owner", "repo").agg(F.count_distinct("commit_hash").alias("true_count")))
     joined = lookups.join(true, ["owner", "repo"], "left").withColumn(
         "true_count", F.coalesce("true_count", F.lit(0)).cast("bigint"))

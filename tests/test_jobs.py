@@ -154,3 +154,35 @@ def test_top_terms_match_python(spark, small_dir):
             counts[(r.pattern_set, term)] = counts.get((r.pattern_set, term), 0) + 1
     for r in analytics.top_message_terms(spark, small_dir).collect():
         assert counts[(r.pattern_set, r.term)] == r.n_commits
+
+
+def test_upserts_are_idempotent(spark, small_dir):
+    from commitlens.sources.store import merge_into, read_current
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/catalog"
+    current = catalog.catalog_upsert(spark, small_dir)
+    key = ["canonical_url"]
+    prefer = [F.col("file_name"), F.col("row_no")]
+    merge_into(spark, table, current, key, prefer)
+    first = rows_of(read_current(spark, table))
+    merge_into(spark, table, current, key, prefer)
+    assert rows_of(read_current(spark, table)) == first == rows_of(current)
+    matches_table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/matches"
+    up = results.matches_upsert(spark, small_dir).withColumn("_new", F.col("source") == "new")
+    for _ in range(2):
+        merge_into(spark, matches_table, up, ["pattern_set", "commit_url"], [F.col("_new")])
+    assert rows_of(read_current(spark, matches_table)) == rows_of(up)
+
+
+def test_catalogs_written_per_run_file_and_shard(spark, small_dir):
+    from commitlens.sources.catalog import write_catalog
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = write_catalog(search.catalog_from_search_pages(spark, small_dir), out, "by_run", partition_by="run_id")
+    enriched = write_catalog(catalog.enrich_catalog_commit_counts(spark, small_dir), out, "enriched",
+                             with_counts=True, partition_by="file_name")
+    shards = write_catalog(catalog.shard_catalog_rows(spark, small_dir), out, "shards", partition_by="shard")
+    for path, last in ((runs, "Repository URL"), (enriched, "CommitNumber"), (shards, "Repository URL")):
+        heads = [open(os.path.join(r, f)).readline().strip() for r, _, fs in os.walk(path) for f in fs
+                 if f.endswith(".csv")]
+        assert heads and all(h.startswith("Serial No,Name,Description") and h.endswith(last) for h in heads)
+    n_shards = len([d for d in os.listdir(shards) if d.startswith("shard=")])
+    assert n_shards == catalog.shard_catalog(spark, small_dir).select("shard").distinct().count()
