@@ -15,6 +15,12 @@ for searching commit messages:
 * Python's ``\\Z`` is Java's ``\\z``.
 
 Validity follows Python: a pattern is valid when ``re.compile`` accepts it.
+
+Cheap test first: when a pattern's top-level sequence contains a literal that
+every match must include (``condition`` in ``race.*condition``), the search runs
+a byte-level ``contains`` before the regex, so most messages never reach the
+regex engine. Patterns such as ``a.*b`` backtrack over whole lines wherever
+``a`` occurs, so this also bounds their worst cases in practice.
 """
 
 from __future__ import annotations
@@ -22,6 +28,13 @@ from __future__ import annotations
 import re
 from functools import reduce
 
+try:
+    from re import _constants as _sre_constants
+    from re import _parser as _sre_parser
+except ImportError:  # Python before 3.11
+    import sre_constants as _sre_constants
+    import sre_parse as _sre_parser
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,9 +105,35 @@ def to_java_regex(pattern: str) -> str:
     return JAVA_FLAGS + _rewrite_outside_classes(body)
 
 
+def required_literal(pattern: str, min_length: int = 3) -> str | None:
+    """The longest literal every match of ``pattern`` contains, or None.
+
+    Only literal runs of the pattern's top-level sequence count (a top-level
+    alternation has none), and case-insensitive patterns give None.
+    """
+    try:
+        parsed = _sre_parser.parse(pattern)
+    except Exception:
+        return None
+    if parsed.state.flags & (_sre_constants.SRE_FLAG_IGNORECASE | _sre_constants.SRE_FLAG_VERBOSE):
+        return None
+    runs, current = [], []
+    for op, arg in parsed:
+        if op == _sre_constants.LITERAL:
+            current.append(chr(arg))
+        else:
+            runs.append("".join(current))
+            current = []
+    runs.append("".join(current))
+    best = max(runs, key=len)
+    return best if len(best) >= min_length else None
+
+
 def search(text: Column, pattern: str) -> Column:
     """Unanchored search of one Python-syntax pattern in ``text``."""
-    return text.rlike(to_java_regex(pattern))
+    found = text.rlike(to_java_regex(pattern))
+    literal = required_literal(pattern)
+    return text.contains(literal) & found if literal else found
 
 
 def search_any(text: Column, patterns: list[str]) -> Column:

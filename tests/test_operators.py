@@ -154,3 +154,14 @@ def test_result_files_read_by_position(spark):
     rows = parse_result_lines(lines).orderBy("line_no").collect()
     assert [(r.pattern_set, r.project_name, r.files_changed) for r in rows] == [
         ("p2", "lib, fork", 1), ("p2", "app", 2), ("p2", "app", 2)]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet="racetonditionspedu -\r\n", max_size=40))
+def test_literal_precheck_keeps_results(spark, text):
+    from commitlens.functions.regex import required_literal
+    pats = ["race.*condition", "speed-?up", "dead-?lock", "on.*it"]
+    assert required_literal("race.*condition") == "condition"
+    row = spark.createDataFrame([(text,)], "message string").select(
+        *[search(F.col("message"), p).alias(f"p{i}") for i, p in enumerate(pats)]).first()
+    assert list(row) == [re.search(p, text) is not None for p in pats]
