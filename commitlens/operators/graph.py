@@ -23,7 +23,10 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
     """
     require_checkpoint_root(edges.sparkSession)
     edges = edges.select(node, via).distinct().checkpoint(eager=True)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    # First round folded into the start: each node takes the least node sharing any ``via`` with it.
+    via_min = edges.groupBy(via).agg(F.min(node).alias("vlabel"))
+    labels = (edges.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("label"))
+              .checkpoint(eager=True))
     for _ in range(max_rounds):
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("proposed"))

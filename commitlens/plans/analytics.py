@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from commitlens.functions.text import message_terms
 from commitlens.operators.commits import (COMMIT_KEY, all_commit_stats, commit_keys, commit_times,
                                           distinct_files, earliest_rows)
+from commitlens.operators.mining import label_commits
 from commitlens.operators.ranking import nearest_rank_percentiles, top_k
 from commitlens.plans.common import matches, pattern_sets
 from commitlens.plans.mining import COMMIT_FILE_STATS_SQL, MINE_COMMITS_SQL, LOAD_PATTERN_SETS_SQL
@@ -153,12 +154,18 @@ def power_of_two_bucket(n):
 
 
 def commit_size_histogram(spark: SparkSession, base: str) -> DataFrame:
-    """Commits per power-of-two change size, per set and for all commits."""
+    """Commits per power-of-two change size, per set and for all commits.
+
+    One aggregation of changed_files serves both populations: the per-set
+    rows are the labelled commits that pass the mining filters on those same
+    statistics.
+    """
     t = Tables(spark, base)
-    per_set = matches(spark, base).select(F.col("pattern_set").alias("population"), "lines_changed")
-    everything = all_commit_stats(t.commit_log, t.changed_files).select(F.lit("all").alias("population"),
-                                                                        "lines_changed")
-    both = per_set.unionByName(everything)
+    stats = all_commit_stats(t.commit_log, t.changed_files)
+    mined = (label_commits(t.commit_log, pattern_sets(spark, base))
+             .join(stats.where(F.col("touches_suffix") & (F.col("files_changed") < 10)), COMMIT_KEY)
+             .select(F.explode("sets").alias("population"), "lines_changed"))
+    both = mined.unionByName(stats.select(F.lit("all").alias("population"), "lines_changed"))
     return (both.groupBy("population", power_of_two_bucket(F.col("lines_changed")).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_commits")))
 
