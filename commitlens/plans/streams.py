@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlens.plans.common import pattern_sets
 from commitlens.plans.mining import MINE_COMMITS_SQL
 from commitlens.plans.results import VALID_RESULT_ROWS_SQL
-from commitlens.sources.store import read_current
+from commitlens.sources.store import read_latest
 from commitlens.sources.tables import Tables, table_path
 from commitlens.session import scratch_path
 from commitlens.streaming import jobs
@@ -44,7 +44,7 @@ def stream_match_counts_by_day(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     jobs.start_match_counts_by_day(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
                                    pattern_sets(spark, base), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return read_current(spark, f"{run}/table").select("pattern_set", "day", "n_matches")
+    return read_latest(spark, f"{run}/table", ["pattern_set", "day"]).select("pattern_set", "day", "n_matches")
 
 
 def stream_first_match_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -60,24 +60,26 @@ def stream_commit_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The commit stream with repeated deliveries folded into one row per commit."""
     run = _run_dir(spark, "dedup")
     jobs.start_commit_dedup(_stream(spark, base, "commit_log"), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return read_current(spark, f"{run}/table").select(
+    return read_latest(spark, f"{run}/table", ["repo_url", "commit_hash"]).select(
         "repo_url", "commit_hash", "first_ingested_at", "deliveries", "message", "committed_at", "author_name")
 
 
 def stream_commit_counts_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Per-repository commit counts maintained from the commit stream."""
     run = _run_dir(spark, "counts")
-    jobs.start_commit_counts_upsert(_stream(spark, base, "commit_log"), f"{run}/table",
-                                    f"{run}/checkpoint").awaitTermination()
-    return read_current(spark, f"{run}/table").select("repo_url", "commit_count", "last_ingested_at")
+    for query in jobs.start_commit_counts_upsert(_stream(spark, base, "commit_log"), f"{run}/table",
+                                                 f"{run}/checkpoint"):
+        query.awaitTermination()
+    return jobs.read_commit_counts(spark, f"{run}/table").select("repo_url", "commit_count", "last_ingested_at")
 
 
 def stream_ingest_rate_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Commit rows, commits and repositories arriving per hour."""
     run = _run_dir(spark, "hourly")
-    jobs.start_ingest_rate_hourly(_stream(spark, base, "commit_log"), f"{run}/table",
-                                  f"{run}/checkpoint").awaitTermination()
-    return read_current(spark, f"{run}/table").select("hour_start", "rows", "commits", "repos")
+    for query in jobs.start_ingest_rate_hourly(_stream(spark, base, "commit_log"), f"{run}/table",
+                                               f"{run}/checkpoint"):
+        query.awaitTermination()
+    return jobs.read_ingest_rate_hourly(spark, f"{run}/table").select("hour_start", "rows", "commits", "repos")
 
 
 def stream_catalog_from_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +87,7 @@ def stream_catalog_from_pages(spark: SparkSession, base: str) -> DataFrame:
     run = _run_dir(spark, "pages")
     jobs.start_catalog_from_pages(_stream(spark, base, "search_responses"), f"{run}/table",
                                   f"{run}/checkpoint").awaitTermination()
-    return read_current(spark, f"{run}/table").select(
+    return read_latest(spark, f"{run}/table", ["repo_url"]).select(
         "repo_url", "name", "description", "stars", "forks", "pushed_at", "fetch_id")
 
 

@@ -53,3 +53,26 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str
     target = os.path.join(path, f"v{(versions[-1] + 1) if versions else 1}")
     merged.write.mode("overwrite").parquet(target)
     return target
+
+
+# Changelog tables: each micro-batch appends the rows whose values changed under
+# its own folder ``batch_id=<n>``. Writing a batch costs only the batch, a
+# replayed batch overwrites its own folder (idempotent), and readers take the
+# row of the latest batch per key.
+BATCH_COLUMN = "batch_id"
+
+
+def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Record one micro-batch of changed rows; replaying the same batch rewrites the same folder."""
+    changes.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+
+
+def read_latest(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
+    """Current table of a changelog: per key, the row from the latest batch."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    cols = [c for c in df.columns if c not in (*key, BATCH_COLUMN)]
+    latest = df.groupBy(*key).agg(F.max(F.struct(BATCH_COLUMN, *cols)).alias("_l"))
+    return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in cols])

@@ -28,7 +28,7 @@ from commitlens.sources.patterns import PatternSet
 from commitlens.sources.results import RESULT_COLUMNS, classify_lines
 from commitlens.sources.search_pages import parsed_body
 from commitlens.sources.catalog import parse_iso_utc
-from commitlens.sources.store import merge_into, read_current
+from commitlens.sources.store import append_changes, read_latest
 
 ship_by_value(__name__)
 
@@ -70,9 +70,18 @@ def start_incremental_mining(commits: DataFrame, eligible: DataFrame, sets: list
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _changelog_writer(df: DataFrame, table: str, checkpoint: str, available_now: bool):
+    """Update-mode writer that appends each batch's changed rows to a changelog table."""
+    def record(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, table, batch_id)
+
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(record)
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 def start_match_counts_by_day(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], table: str,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Matches per set and arrival day, upserted into ``table`` after every micro-batch.
+    """Matches per set and arrival day, kept in a changelog table updated every micro-batch.
 
     The first delivery of a match fixes its arrival (the stream runs in arrival
     order); repeats are dropped by key, and the running counts live in the
@@ -82,14 +91,7 @@ def start_match_counts_by_day(commits: DataFrame, eligible: DataFrame, sets: lis
     first = hits.dropDuplicates(["pattern_set", *COMMIT_KEY])
     counts = first.groupBy("pattern_set", F.to_date("ingested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_matches"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch.withColumn("_batch", F.lit(batch_id)),
-                   ["pattern_set", "day"], [F.col("_batch")])
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _changelog_writer(counts, table, checkpoint, available_now).start()
 
 
 ALERT_SCHEMA = "pattern_set string, repo_url string, commit_hash string, arrived_at timestamp"
@@ -118,76 +120,64 @@ def start_first_match_alerts(commits: DataFrame, eligible: DataFrame, sets: list
 
 
 def start_commit_dedup(commits: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep one row per commit with its first arrival and delivery count, upserted per batch."""
+    """One row per commit with its first arrival and delivery count, as a changelog table.
+
+    The per-commit aggregate lives in the checkpointed state; each batch
+    appends only the commits it touched.
+    """
     agg = commits.groupBy(*COMMIT_KEY).agg(
         F.min(F.struct("ingested_at", "message", "committed_at", "author_name")).alias("f"),
         F.count(F.lit(1)).alias("deliveries"))
     out = agg.select(*COMMIT_KEY, F.col("f.ingested_at").alias("first_ingested_at"), "deliveries",
                      "f.message", "f.committed_at", "f.author_name")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch.withColumn("_batch", F.lit(batch_id)), COMMIT_KEY,
-                   [F.col("_batch")])
-
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _changelog_writer(out, table, checkpoint, available_now).start()
 
 
 def start_commit_counts_upsert(commits: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Per-repository distinct commit counts, upserted for the repositories each batch touches.
+                               available_now: bool = True) -> list[StreamingQuery]:
+    """Per-repository distinct commit counts and latest arrival, as two changelog tables.
 
-    A per-commit table (latest arrival per commit) is merged first; counts are
-    then recomputed only for the repositories present in the batch.
+    Counts come from first deliveries (deduplicated in checkpointed state);
+    the latest arrival includes repeats. ``read_commit_counts`` joins the two.
     """
-    commit_table = table.rstrip("/") + "_commits"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per_commit = batch.groupBy(*COMMIT_KEY).agg(F.max("ingested_at").alias("last_ingested_at"))
-        merge_into(spark, commit_table, per_commit, COMMIT_KEY, [F.col("last_ingested_at")])
-        touched = batch.select("repo_url").distinct()
-        current = read_current(spark, commit_table)
-        counts = (current.join(touched, "repo_url", "left_semi").groupBy("repo_url")
-                  .agg(F.count(F.lit(1)).alias("commit_count"),
-                       F.max("last_ingested_at").alias("last_ingested_at")))
-        merge_into(spark, table, counts, ["repo_url"], [F.col("commit_count"), F.col("last_ingested_at")])
-
-    writer = (commits.select(*COMMIT_KEY, "ingested_at").writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    firsts = commits.dropDuplicates(COMMIT_KEY).groupBy("repo_url").agg(F.count(F.lit(1)).alias("commit_count"))
+    latest = commits.groupBy("repo_url").agg(F.max("ingested_at").alias("last_ingested_at"))
+    return [_changelog_writer(firsts, f"{table}/counts", f"{checkpoint}/counts", available_now).start(),
+            _changelog_writer(latest, f"{table}/latest", f"{checkpoint}/latest", available_now).start()]
+
+
+def read_commit_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current per-repository counts written by ``start_commit_counts_upsert``."""
+    return (read_latest(spark, f"{table}/counts", ["repo_url"])
+            .join(read_latest(spark, f"{table}/latest", ["repo_url"]), "repo_url"))
 
 
 def start_ingest_rate_hourly(commits: DataFrame, table: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True) -> list[StreamingQuery]:
     """Rows, distinct commits and distinct repositories per UTC hour of arrival, exact.
 
-    Rows per (hour, commit) are merged into a side table; each batch then
-    recounts only the hours it touched, so out-of-order rows land in their own
-    hour without any watermark.
+    Three stateful streams share the source: a plain count, and counts after
+    deduplicating (hour, commit) and (hour, repository). Out-of-order rows land
+    in their own hour; no watermark drops them.
     """
-    detail = table.rstrip("/") + "_detail"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hourly = batch.select(F.date_trunc("hour", "ingested_at").alias("hour_start"), *COMMIT_KEY)
-        add = hourly.groupBy("hour_start", *COMMIT_KEY).agg(F.count(F.lit(1)).alias("rows"))
-        current = read_current(spark, detail)
-        if current is not None:
-            add = (add.join(current.withColumnRenamed("rows", "_old"), ["hour_start", *COMMIT_KEY], "left")
-                   .select("hour_start", *COMMIT_KEY,
-                           (F.col("rows") + F.coalesce("_old", F.lit(0))).alias("rows")))
-        merge_into(spark, detail, add.withColumn("_batch", F.lit(batch_id)), ["hour_start", *COMMIT_KEY],
-                   [F.col("_batch")])
-        hours = hourly.select("hour_start").distinct()
-        counts = (read_current(spark, detail).join(hours, "hour_start", "left_semi").groupBy("hour_start")
-                  .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("commits"),
-                       F.count_distinct("repo_url").alias("repos")))
-        merge_into(spark, table, counts.withColumn("_batch", F.lit(batch_id)), ["hour_start"], [F.col("_batch")])
-
-    writer = (commits.select(*COMMIT_KEY, "ingested_at").writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    hourly = commits.select(F.date_trunc("hour", "ingested_at").alias("hour_start"), *COMMIT_KEY)
+    parts = {
+        "rows": hourly.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows")),
+        "commits": hourly.dropDuplicates(["hour_start", *COMMIT_KEY]).groupBy("hour_start")
+        .agg(F.count(F.lit(1)).alias("commits")),
+        "repos": hourly.dropDuplicates(["hour_start", "repo_url"]).groupBy("hour_start")
+        .agg(F.count(F.lit(1)).alias("repos")),
+    }
+    return [_changelog_writer(df, f"{table}/{name}", f"{checkpoint}/{name}", available_now).start()
+            for name, df in parts.items()]
+
+
+def read_ingest_rate_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """Current hourly figures written by ``start_ingest_rate_hourly``."""
+    rows = read_latest(spark, f"{table}/rows", ["hour_start"])
+    for name in ("commits", "repos"):
+        rows = rows.join(read_latest(spark, f"{table}/{name}", ["hour_start"]), "hour_start")
+    return rows
 
 
 def start_catalog_from_pages(pages: DataFrame, table: str, checkpoint: str,
@@ -195,18 +185,14 @@ def start_catalog_from_pages(pages: DataFrame, table: str, checkpoint: str,
     """Keep one catalog row per repository URL with its most recently fetched values."""
     items = (pages.where(F.col("status") == 200)
              .select("fetch_id", "fetched_at", F.posexplode(parsed_body(F.col("body")).items).alias("pos", "item")))
-    rows = items.select(F.col("item.html_url").alias("repo_url"), F.col("item.name").alias("name"),
-                        F.col("item.description").alias("description"),
+    rows = items.select(F.col("item.html_url").alias("repo_url"), "fetched_at", "fetch_id", "pos",
+                        F.col("item.name").alias("name"), F.col("item.description").alias("description"),
                         F.col("item.stargazers_count").alias("stars"), F.col("item.forks_count").alias("forks"),
-                        parse_iso_utc(F.col("item.pushed_at")).alias("pushed_at"), "fetch_id",
-                        "fetched_at", "pos").where(F.col("repo_url").isNotNull())
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, ["repo_url"],
-                   [F.col("fetched_at"), F.col("fetch_id"), F.col("pos")])
-
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+                        parse_iso_utc(F.col("item.pushed_at")).alias("pushed_at")).where(F.col("repo_url").isNotNull())
+    latest = rows.groupBy("repo_url").agg(F.max(F.struct("fetched_at", "fetch_id", "pos", "name", "description",
+                                                         "stars", "forks", "pushed_at")).alias("l"))
+    out = latest.select("repo_url", "l.name", "l.description", "l.stars", "l.forks", "l.pushed_at", "l.fetch_id")
+    return _changelog_writer(out, table, checkpoint, available_now).start()
 
 
 def start_result_ingest(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,

@@ -186,3 +186,25 @@ def test_catalogs_written_per_run_file_and_shard(spark, small_dir):
         assert heads and all(h.startswith("Serial No,Name,Description") and h.endswith(last) for h in heads)
     n_shards = len([d for d in os.listdir(shards) if d.startswith("shard=")])
     assert n_shards == catalog.shard_catalog(spark, small_dir).select("shard").distinct().count()
+
+
+def test_changelog_streams_survive_restarts(spark, small_dir):
+    log = Tables(spark, small_dir).commit_log
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ordered = log.withColumn("_third", F.ntile(3).over(Window.orderBy("ingested_at")))
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Deliver thirds in arrival order, with the first third delivered a second time.
+    for step, third in enumerate((1, 2, 1, 3)):
+        ordered.where(F.col("_third") == third).drop("_third").write.parquet(f"{landing}/stream/batch{step}")
+        stream = jobs.read_stream(spark, f"{landing}/stream/*", log, files_per_batch=1)
+        for q in jobs.start_commit_counts_upsert(stream, f"{run}/counts", f"{run}/ck_counts"):
+            q.awaitTermination()
+        for q in jobs.start_ingest_rate_hourly(stream, f"{run}/hourly", f"{run}/ck_hourly"):
+            q.awaitTermination()
+    counts = rows_of(jobs.read_commit_counts(spark, f"{run}/counts").select("repo_url", "commit_count"))
+    assert counts == rows_of(history.commit_counts(spark, small_dir))
+    hourly = jobs.read_ingest_rate_hourly(spark, f"{run}/hourly")
+    first_third = ordered.where("_third = 1").count()
+    assert hourly.agg(F.sum("rows")).first()[0] == log.count() + first_third
+    distinct_commits = hourly.agg(F.sum("commits")).first()[0]
+    assert distinct_commits == log.select(F.date_trunc("hour", "ingested_at"), "repo_url", "commit_hash").distinct().count()
