@@ -165,3 +165,27 @@ def test_literal_precheck_keeps_results(spark, text):
     row = spark.createDataFrame([(text,)], "message string").select(
         *[search(F.col("message"), p).alias(f"p{i}") for i, p in enumerate(pats)]).first()
     assert list(row) == [re.search(p, text) is not None for p in pats]
+
+
+def test_catalog_files_round_trip_through_parsing(spark):
+    from commitlens.sources.files import read_catalog_csv, read_text_lines
+    from commitlens.sources.patterns import load_pattern_sets
+    # Made-up catalog rows whose text needs quoting.
+    rows = [(1, "a", 'quote " comma , newline\nend ', 5, 1, dt.datetime(2020, 1, 1, 0, 0, 1), "https://x/o/a"),
+            (2, "b", None, 7, 0, dt.datetime(2021, 5, 6, 7, 8, 9), "https://x/o/b"),
+            (3, "c", "  edge  ", 0, 2, dt.datetime(2022, 1, 1), "https://x/o/c")]
+    df = spark.createDataFrame(rows, "serial_no long, name string, description string, stars long, forks long, "
+                                     "pushed_at timestamp, repo_url string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = write_catalog(df.coalesce(1), out, "catalog_cuda_01012024")
+    entries = read_catalog_csv(spark, os.path.join(path, "*.csv"))
+    parsed = parse_catalog_rows(entries).orderBy("row_no").collect()
+    assert [(r.row_no, r.serial_no, r.description, r.pushed_at) for r in parsed] == [
+        (i + 1, r[0], r[2], r[5]) for i, r in enumerate(rows)]
+    # Made-up pattern file: a quoted cell with a comma, a blank line and a regex that does not compile.
+    pdir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(pdir, "demo.csv"), "w") as fh:
+        fh.write('"a,b"\n\nfast.*path\n(broken\n')
+    sets = load_pattern_sets(read_text_lines(spark, os.path.join(pdir, "*.csv"))).orderBy("pattern_id").collect()
+    assert [(r.pattern_set, r.pattern_id, r.regex, r.valid) for r in sets] == [
+        ("demo", 1, "a,b", True), ("demo", 3, "fast.*path", True), ("demo", 4, "(broken", False)]
