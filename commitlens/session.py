@@ -59,3 +59,20 @@ def require_checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint root for tables a job writes for itself."""
     return os.path.join(require_checkpoint_root(spark), *parts)
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a cluster run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Shuffle partitions start at the larger of the input size over the target
+    partition size and three waves of tasks; adaptive execution then coalesces
+    small partitions and splits skewed ones, so the starting value only needs to
+    be large enough that no partition spills badly.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
