@@ -61,18 +61,22 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(require_checkpoint_root(spark), *parts)
 
 
-def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+def scale_settings(input_bytes: int, total_cores: int, shuffle_fraction: float = 0.1,
+                   target_partition_bytes: int = 256 << 20) -> dict:
     """Settings for a cluster run over ``input_bytes`` of Parquet on ``total_cores`` cores.
 
-    Shuffle partitions start at the larger of the input size over the target
-    partition size and three waves of tasks; adaptive execution then coalesces
-    small partitions and splits skewed ones, so the starting value only needs to
-    be large enough that no partition spills badly.
+    Shuffles carry projected, partially aggregated rows, not the input:
+    ``shuffle_fraction`` estimates the share that crosses the network (keys and
+    flags of commits, per-commit file statistics). Shuffle partitions start at
+    that volume over the target size, and at least three waves of tasks, so
+    map-by-reduce block counts stay manageable; adaptive execution then
+    coalesces small partitions and splits skewed ones.
     """
-    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(3 * total_cores, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
     }
