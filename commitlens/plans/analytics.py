@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.functions.text import message_terms
-from commitlens.operators.commits import (COMMIT_KEY, all_commit_stats, commit_keys, commit_times,
+from commitlens.operators.commits import (COMMIT_KEY, all_commit_stats, commit_times,
                                           distinct_files, earliest_rows)
 from commitlens.operators.mining import label_commits
 from commitlens.operators.ranking import nearest_rank_percentiles, top_k
