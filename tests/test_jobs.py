@@ -208,3 +208,61 @@ def test_changelog_streams_survive_restarts(spark, small_dir):
     assert hourly.agg(F.sum("rows")).first()[0] == log.count() + first_third
     distinct_commits = hourly.agg(F.sum("commits")).first()[0]
     assert distinct_commits == log.select(F.date_trunc("hour", "ingested_at"), "repo_url", "commit_hash").distinct().count()
+
+
+def test_active_repos_per_month_within_bounds(spark, small_dir):
+    log = Tables(spark, small_dir).commit_log
+    month = F.trunc(F.to_date("committed_at"), "month")
+    exact = dict(log.groupBy(month.alias("m")).agg(F.count_distinct("repo_url")).collect())
+    got = history.approx_active_repos_per_month(spark, small_dir).collect()
+    assert {r.month for r in got} == set(exact)
+    for r in got:
+        assert abs(r.approx_repos - exact[r.month]) <= 0.05 * exact[r.month]
+
+
+def test_classifier_held_out_quality(spark):
+    from tests.conftest import data_root
+    from commitlens.plans import learning
+    base = os.path.join(data_root(), "sf0.1")
+    scores = learning.perf_commit_classifier(spark, base)
+    assert scores.count() == Tables(spark, base).commit_log.select("repo_url", "commit_hash").distinct().count()
+    held = (scores.join(learning.commit_labels(spark, base), ["repo_url", "commit_hash"])
+            .where(learning.held_out(F.col("commit_hash"))).select("score", "predicted", "label").collect())
+    pos = [r.score for r in held if r.label == 1.0]
+    neg = [r.score for r in held if r.label == 0.0]
+    if len(pos) < 50 or len(neg) < 50:
+        return
+    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    accuracy = sum((r.predicted and r.label == 1.0) or (not r.predicted and r.label == 0.0) for r in held) / len(held)
+    assert auc >= 0.80 and accuracy >= 0.80
+    assert all(0.0 <= r.score <= 1.0 for r in held)
+
+
+def test_topics_cover_every_match_once(spark, small_dir):
+    from commitlens.plans import learning
+    topics = learning.message_topic_clusters(spark, small_dir, k=4)
+    keys = ["pattern_set", "repo_url", "commit_hash"]
+    assert rows_of(topics.select(*keys)) == rows_of(mining.mine_commits(spark, small_dir).select(*keys))
+    assert topics.where(F.col("topic").isNull() | (F.col("topic") < 0) | (F.col("topic") >= 4)).count() == 0
+
+
+def test_near_duplicate_families_match_brute_force(spark, small_dir):
+    from commitlens.plans import learning
+    from commitlens.plans.learning import _signature_key
+    got = {(r.repo_url, r.commit_hash): r.family for r in learning.near_duplicate_messages(spark, small_dir).collect()}
+    texts = {(r.repo_url, r.commit_hash): r.text for r in
+             learning.near_duplicate_messages(spark, small_dir).select("repo_url", "commit_hash", "text").collect()}
+    first = {}
+    for r in Tables(spark, small_dir).commit_log.collect():
+        k = (r.repo_url, r.commit_hash)
+        if k not in first or (r.ingested_at, r.message) < first[k]:
+            first[k] = (r.ingested_at, r.message)
+    import re as _re
+    families = {}
+    for k, (_, msg) in first.items():
+        text = _re.sub(r"^ +| +$", "", _re.sub(r"\s+", " ", msg.lower()))
+        if text:
+            families.setdefault(_signature_key(text), []).append(k)
+    want = {k: f for f, ks in families.items() if len({u for u, _ in ks}) > 1 for k in ks}
+    assert got == want
+    assert all(texts[k] for k in got)
