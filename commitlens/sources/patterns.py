@@ -8,6 +8,7 @@ name without ``.csv``. Each regex is validated before any mining job uses it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from commitlens.functions.regex import regex_is_valid
 # job refuses rather than building an unbounded expression.
 MAX_PATTERNS = 5000
 
+log = logging.getLogger(__name__)
+
 
 def load_pattern_sets(pattern_lines: DataFrame) -> DataFrame:
     """One row per non-empty first cell: pattern_set, pattern_id, regex, valid."""
@@ -63,5 +66,8 @@ def collect_pattern_sets(pattern_sets: DataFrame, include_empty: bool = False) -
         grouped.setdefault(row.pattern_set, [])
         if row.valid:
             grouped[row.pattern_set].append((row.pattern_id, row.regex))
+        else:
+            log.warning("pattern set %s, line %s: regex does not compile and is skipped: %r",
+                        row.pattern_set, row.pattern_id, row.regex)
     return [PatternSet(name, tuple(r for _, r in items), tuple(i for i, _ in items))
             for name, items in sorted(grouped.items()) if items or include_empty]

@@ -36,9 +36,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to every table of one base folder: ``Tables(spark, base).commit_log``."""
+    """Lazy access to every table of one base folder: ``Tables(spark, base).commit_log``.
+
+    Opening the tables pins the session to UTC: months, years, days and hours in
+    every job are UTC calendar units, and Spark resolves them with the session
+    time zone when a plan is built.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
+        from commitlens.session import apply_job_conf
+        apply_job_conf(spark)
         self.spark = spark
         self.base = base
 
