@@ -2,8 +2,8 @@
 
 The graph is kept bipartite (repository - commit hash) so no repository pairs
 are ever materialised, however many forks share a hash. Labels spread by
-alternating min-aggregations over the two sides until no label changes; each
-round is checkpointed to the shared checkpoint folder, which cuts lineage and
+alternating min-aggregations over the two sides, with pointer jumping, until no
+label changes; each round is checkpointed to the shared checkpoint folder, which cuts lineage and
 lets a lost executor recompute only the current round.
 """
 
@@ -30,10 +30,14 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
     for _ in range(max_rounds):
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("proposed"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
+        stepped = labels.join(proposed, node, "left").select(
+            node, F.least("label", F.coalesce("proposed", "label")).alias("new"), F.col("label").alias("old"))
+        # Pointer jumping: a node also takes its label's label, so long chains
+        # collapse in a logarithmic number of rounds.
+        parents = stepped.select(F.col(node).alias("_parent"), F.col("new").alias("_parent_label"))
+        jumped = (stepped.join(parents, F.col("new") == F.col("_parent"), "left")
+                  .select(node, F.least("new", F.coalesce("_parent_label", "new")).alias("label"), "old"))
+        updated = jumped.withColumn("_changed", F.col("label") < F.col("old")).checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select(node, "label")
         if changed == 0:
