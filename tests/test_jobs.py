@@ -266,3 +266,21 @@ def test_near_duplicate_families_match_brute_force(spark, small_dir):
     want = {k: f for f, ks in families.items() if len({u for u, _ in ks}) > 1 for k in ks}
     assert got == want
     assert all(texts[k] for k in got)
+
+
+def test_catalog_and_result_options(spark, small_dir):
+    import datetime as dt
+    n = catalog.read_catalog_files(spark, small_dir).count()
+    lossy = catalog.shard_catalog(spark, small_dir, n=9, drop_remainder=True)
+    assert lossy.count() == (n // 9) * 9
+    assert {r[0] for r in lossy.groupBy("shard").count().select("count").collect()} <= {n // 9}
+    full = catalog.discover_catalog(spark, small_dir, limit=1)
+    paged = catalog.discover_catalog(spark, small_dir, limit=1, page_size=3)
+    assert paged.count() >= full.count()
+    partial = catalog.discover_catalog(spark, small_dir, end=dt.date(2024, 6, 30), include_partial=True)
+    assert partial.count() >= catalog.discover_catalog(spark, small_dir).count()
+    lines = Tables(spark, small_dir).result_lines
+    per_set = results.distinct_result_rows(lines).count()
+    per_file = results.distinct_result_rows(lines, "file").count()
+    overall = results.distinct_result_rows(lines, "global").count()
+    assert per_file >= per_set >= overall
