@@ -35,7 +35,7 @@ def mine_incrementally(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     jobs.start_incremental_mining(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
                                   pattern_sets(spark, base), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return jobs.read_incremental_matches(spark, f"{run}/out")
 
 
 def stream_match_counts_by_day(spark: SparkSession, base: str) -> DataFrame:

@@ -28,7 +28,7 @@ from commitlens.sources.patterns import PatternSet
 from commitlens.sources.results import RESULT_COLUMNS, classify_lines
 from commitlens.sources.search_pages import parsed_body
 from commitlens.sources.catalog import parse_iso_utc
-from commitlens.sources.store import append_changes, read_latest
+from commitlens.sources.store import BATCH_COLUMN, append_changes, read_latest
 
 ship_by_value(__name__)
 
@@ -57,19 +57,35 @@ def matched_rows(commits: DataFrame, sets: list[PatternSet]) -> DataFrame:
 
 def start_incremental_mining(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], out_dir: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each (set, commit) match once to a Parquet file sink as commits stream in.
+    """Append each (set, commit) match once to ``out_dir`` as commits stream in.
 
     ``eligible`` is static (``eligible_commits``); the stream-static join needs
-    no state. ``dropDuplicates`` on the match key keeps the reported keys in
-    checkpointed state, so repeated or replayed deliveries add nothing.
+    no state. Matches are aggregated per key in checkpointed state (least
+    project name over the rows seen); a batch appends only the keys first seen
+    in it, recognised by the batch timestamp, into its own ``batch_id=<n>``
+    folder, so a replayed batch rewrites the same rows and a restart adds none.
     """
-    hits = matched_rows(commits, sets).join(eligible, COMMIT_KEY)
-    once = hits.dropDuplicates(["pattern_set", *COMMIT_KEY])
-    writer = (to_match_rows(once).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    hits = matched_rows(commits, sets).join(eligible, COMMIT_KEY).withColumn("_batch_ts", F.current_timestamp())
+    per_match = hits.groupBy("pattern_set", *COMMIT_KEY).agg(
+        F.min("project_name").alias("project_name"),
+        F.first("insertions").alias("insertions"), F.first("deletions").alias("deletions"),
+        F.first("lines_changed").alias("lines_changed"), F.first("files_changed").alias("files_changed"),
+        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        append_changes(to_match_rows(new), out_dir, batch_id)
+
+    writer = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(append_new))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_incremental_matches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The match table written by ``start_incremental_mining``."""
+    return spark.read.parquet(out_dir).drop(BATCH_COLUMN)
+
+
 def _changelog_writer(df: DataFrame, table: str, checkpoint: str, available_now: bool):
     """Update-mode writer that appends each batch's changed rows to a changelog table."""
     def record(batch: DataFrame, batch_id: int) -> None:

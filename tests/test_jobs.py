@@ -33,7 +33,7 @@ def test_incremental_mining_equals_batch_across_restarts(spark, small_dir):
         src.write.parquet(f"{landing}/stream/batch{step}")
         stream = jobs.read_stream(spark, f"{landing}/stream/*", log)
         jobs.start_incremental_mining(stream, eligible, sets, f"{run}/out", f"{run}/ck").awaitTermination()
-    got = rows_of(spark.read.parquet(f"{run}/out"))
+    got = rows_of(jobs.read_incremental_matches(spark, f"{run}/out"))
     assert got == rows_of(mining.mine_commits(spark, small_dir))
 
 
@@ -284,3 +284,26 @@ def test_catalog_and_result_options(spark, small_dir):
     per_file = results.distinct_result_rows(lines, "file").count()
     overall = results.distinct_result_rows(lines, "global").count()
     assert per_file >= per_set >= overall
+
+
+def test_incremental_mining_takes_least_project_name_in_a_batch(spark):
+    from commitlens.sources.patterns import PatternSet
+    import datetime as dt
+    # Made-up commit delivered twice in one batch with different project names.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2024, 7, 1)
+    commits = spark.createDataFrame(
+        [("h1", "https://x/o/r", "zeta", "make it faster.kernel", t0, "a", 1, t0),
+         ("h1", "https://x/o/r", "alpha", "make it faster.kernel", t0, "a", 1, t0 + dt.timedelta(hours=1))],
+        "commit_hash string, repo_url string, project_name string, message string, committed_at timestamp, "
+        "author_name string, parent_count int, ingested_at timestamp")
+    commits.write.parquet(f"{folder}/stream/b0")
+    files = spark.createDataFrame([("https://x/o/r", "h1", "k.cu", None, 3, 4, "MODIFY")],
+                                  "repo_url string, commit_hash string, path string, old_path string, added long, "
+                                  "deleted long, change_type string")
+    sets = [PatternSet("perf", ("faster.*kernel",), (1,))]
+    stream = jobs.read_stream(spark, f"{folder}/stream/*", commits)
+    jobs.start_incremental_mining(stream, jobs.eligible_commits(files), sets, f"{folder}/out",
+                                  f"{folder}/ck").awaitTermination()
+    rows = jobs.read_incremental_matches(spark, f"{folder}/out").collect()
+    assert [(r.pattern_set, r.project_name, r.lines_changed, r.files_changed) for r in rows] == [("perf", "alpha", 7, 1)]
