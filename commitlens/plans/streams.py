@@ -44,7 +44,7 @@ def stream_match_counts_by_day(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     jobs.start_match_counts_by_day(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
                                    pattern_sets(spark, base), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return read_latest(spark, f"{run}/table", ["pattern_set", "day"]).select("pattern_set", "day", "n_matches")
+    return jobs.read_match_counts_by_day(spark, f"{run}/table").select("pattern_set", "day", "n_matches")
 
 
 def stream_first_match_alerts(spark: SparkSession, base: str) -> DataFrame:

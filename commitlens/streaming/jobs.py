@@ -97,17 +97,32 @@ def _changelog_writer(df: DataFrame, table: str, checkpoint: str, available_now:
 
 def start_match_counts_by_day(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], table: str,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Matches per set and arrival day, kept in a changelog table updated every micro-batch.
+    """Matches per set and arrival day, fed as commits stream in.
 
-    The first delivery of a match fixes its arrival (the stream runs in arrival
-    order); repeats are dropped by key, and the running counts live in the
-    aggregation state of the checkpoint.
+    Each match is aggregated in checkpointed state with its earliest arrival;
+    a batch appends the matches first seen in it, with their arrival day, to
+    its own ``batch_id=<n>`` folder. ``read_match_counts_by_day`` counts them,
+    so no match is counted twice across batches, replays or restarts.
     """
-    hits = matched_rows(commits, sets).join(eligible, COMMIT_KEY)
-    first = hits.dropDuplicates(["pattern_set", *COMMIT_KEY])
-    counts = first.groupBy("pattern_set", F.to_date("ingested_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_matches"))
-    return _changelog_writer(counts, table, checkpoint, available_now).start()
+    hits = (matched_rows(commits, sets).join(eligible.select(*COMMIT_KEY), COMMIT_KEY)
+            .withColumn("_batch_ts", F.current_timestamp()))
+    per_match = hits.groupBy("pattern_set", *COMMIT_KEY).agg(
+        F.min("ingested_at").alias("arrived_at"),
+        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        append_changes(new.select("pattern_set", *COMMIT_KEY, F.to_date("arrived_at").alias("day")), table, batch_id)
+
+    writer = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(append_new))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_match_counts_by_day(spark: SparkSession, table: str) -> DataFrame:
+    """Current matches per set and arrival day written by ``start_match_counts_by_day``."""
+    return (spark.read.parquet(table).groupBy("pattern_set", "day")
+            .agg(F.count(F.lit(1)).alias("n_matches")))
 
 
 ALERT_SCHEMA = "pattern_set string, repo_url string, commit_hash string, arrived_at timestamp"

@@ -193,6 +193,8 @@ def test_changelog_streams_survive_restarts(spark, small_dir):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ordered = log.withColumn("_third", F.ntile(3).over(Window.orderBy("ingested_at")))
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    eligible = jobs.eligible_commits(Tables(spark, small_dir).changed_files)
+    sets = pattern_sets(spark, small_dir)
     # Deliver thirds in arrival order, with the first third delivered a second time.
     for step, third in enumerate((1, 2, 1, 3)):
         ordered.where(F.col("_third") == third).drop("_third").write.parquet(f"{landing}/stream/batch{step}")
@@ -201,6 +203,10 @@ def test_changelog_streams_survive_restarts(spark, small_dir):
             q.awaitTermination()
         for q in jobs.start_ingest_rate_hourly(stream, f"{run}/hourly", f"{run}/ck_hourly"):
             q.awaitTermination()
+        jobs.start_match_counts_by_day(stream, eligible, sets, f"{run}/by_day", f"{run}/ck_by_day").awaitTermination()
+    by_day = rows_of(jobs.read_match_counts_by_day(spark, f"{run}/by_day"))
+    assert by_day == rows_of(streams.stream_match_counts_by_day(spark, small_dir))
+    assert sum(r[2] for r in by_day) == mining.mine_commits(spark, small_dir).count()
     counts = rows_of(jobs.read_commit_counts(spark, f"{run}/counts").select("repo_url", "commit_count"))
     assert counts == rows_of(history.commit_counts(spark, small_dir))
     hourly = jobs.read_ingest_rate_hourly(spark, f"{run}/hourly")
