@@ -53,7 +53,7 @@ def stream_first_match_alerts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     jobs.start_first_match_alerts(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
                                   pattern_sets(spark, base), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return jobs.read_first_match_alerts(spark, f"{run}/out")
 
 
 def stream_commit_dedup(spark: SparkSession, base: str) -> DataFrame:

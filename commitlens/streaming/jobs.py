@@ -13,15 +13,10 @@ distinct keys (matches, commits or repositories), not by time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from commitlens.functions.shipping import ship_by_value
 from commitlens.operators.commits import C_FAMILY_SUFFIXES, COMMIT_KEY, commit_file_stats
 from commitlens.operators.mining import matched_set_names, to_match_rows
 from commitlens.sources.patterns import PatternSet
@@ -30,8 +25,6 @@ from commitlens.sources.search_pages import parsed_body
 from commitlens.sources.catalog import parse_iso_utc
 from commitlens.sources.store import BATCH_COLUMN, append_changes, read_latest
 
-ship_by_value(__name__)
-
 
 def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet files at ``path`` with the schema of ``like``."""
@@ -125,31 +118,34 @@ def read_match_counts_by_day(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_matches")))
 
 
-ALERT_SCHEMA = "pattern_set string, repo_url string, commit_hash string, arrived_at timestamp"
-
-
-def _first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest match of a (set, repository) once; later batches only consult the state."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames).sort_values(["arrived_at", "commit_hash"], kind="mergesort")
-    state.update((True,))
-    yield rows.head(1)[["pattern_set", "repo_url", "commit_hash", "arrived_at"]]
-
-
 def start_first_match_alerts(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], out_dir: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """One alert per (set, repository) when its first matching commit arrives; never revised."""
+    """One alert per (set, repository) when its first matching commit arrives; never revised.
+
+    The earliest match per (set, repository) is kept in checkpointed aggregation
+    state; a batch appends alerts only for keys first seen in it, into its own
+    ``batch_id=<n>`` folder, so a restart or a replayed batch alerts nobody twice.
+    """
     hits = (matched_rows(commits, sets).join(eligible.select(*COMMIT_KEY), COMMIT_KEY)
-            .select("pattern_set", "repo_url", "commit_hash", F.col("ingested_at").alias("arrived_at")))
-    alerts = hits.groupBy("pattern_set", "repo_url").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = (alerts.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-              .option("checkpointLocation", checkpoint))
+            .withColumn("_batch_ts", F.current_timestamp()))
+    first = hits.groupBy("pattern_set", "repo_url").agg(
+        F.min(F.struct(F.col("ingested_at").alias("arrived_at"), "commit_hash")).alias("f"),
+        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        append_changes(new.select("pattern_set", "repo_url", "f.commit_hash", "f.arrived_at"), out_dir, batch_id)
+
+    writer = (first.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(append_new))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_first_match_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Alerts written by ``start_first_match_alerts``."""
+    return spark.read.parquet(out_dir).drop(BATCH_COLUMN)
+
+
 def start_commit_dedup(commits: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One row per commit with its first arrival and delivery count, as a changelog table.
 
