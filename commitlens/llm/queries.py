@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.llm import context_packing, language_id, near_duplicates, quality_model, syncmers
+from commitlens.llm import (context_packing, decontamination, host_reputation, language_id, near_duplicates,
+                            quality_model, secret_scan, syncmers)
+from commitlens.llm import personal_data as pii
+from commitlens.session import require_checkpoint_root
 from commitlens.sources.tables import read_table
 
 
@@ -24,6 +27,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learned from the labels of those not held out."""
+    require_checkpoint_root(spark)
     described = quality_model.describe(read_table(spark, base, "documents")).checkpoint()
     labels = (read_table(spark, base, "labels").where("quality is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("label")))
@@ -48,3 +52,43 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     packed = context_packing.pack_documents(read_table(spark, base, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "context", "step_id")
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))))
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the plain patterns' spans, and all spans."""
+    found = pii.find_personal_data(read_table(spark, base, "documents"))
+    return found.select("doc_id", *[_count(F.col("known"), k) for k in pii.KINDS],
+                        F.sha2(_joined(F.col("known")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document: counts and a checksum of the known patterns' spans, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, base, "documents"))
+    known = F.filter("spans", lambda x: x.kind != "random")
+    return found.select("doc_id", *[_count(known, k) for k in ("assign", "access", "hex")],
+                        F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited copies included."""
+    return decontamination.benchmark_copies(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+# Sites and sections of the crawl that are decided by hand.
+CRAWL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to keep each crawled page, by rule or by how many of its host's pages hold an article."""
+    pages = read_table(spark, base, "pages")
+    labelled = pages.select("page_id", "url", host_reputation.has_article(F.col("html")).alias("good"))
+    return host_reputation.judge_pages(labelled, CRAWL_RULES)

@@ -64,13 +64,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int, base: np.uint64) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)[:n]
-
-
 def word_spans(raw: np.ndarray, offsets: np.ndarray, separators: bytes,
                breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of the maximal runs without a separator, and the number of runs per text.
@@ -96,17 +89,18 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, separators: bytes,
 
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * PRIME)
-    out = np.zeros(len(starts), np.uint64)
+    padded = np.concatenate((raw, np.zeros(8, np.uint8)))
+    eight = np.ndarray((len(raw) + 1,), np.dtype("<u8"), padded, strides=(1,))  # the eight bytes from each place on
+    masks = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)
     lengths = ends - starts
-    if not len(starts):
-        return out
-    # Sums of value * base ** position, shifted back to the span's start by the inverse base.
-    base, inverse = MIX_A, np.uint64(pow(int(MIX_A), -1, 1 << 64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[raw] * powers(len(raw), base), dtype=np.uint64)))
-    back = powers(int(starts[-1]) + 1, inverse)
-    out = (sums[ends] - sums[starts]) * back[starts]
-    return mix(out + lengths.astype(np.uint64) * PRIME)
+    out = mix((eight[starts] & masks[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * PRIME)
+    done, rest = 8, np.flatnonzero(lengths > 8)
+    while len(rest):
+        part = eight[starts[rest] + done] & masks[np.minimum(lengths[rest] - done, 8)]
+        out[rest] = mix(out[rest] * PRIME + part)
+        done += 8
+        rest = rest[lengths[rest] > done]
+    return out
 
 
 def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
