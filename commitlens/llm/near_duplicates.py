@@ -8,9 +8,10 @@ by chance; pairs that may reach the threshold are confirmed on the full sets.
 
 No step lists the pairs of a group of copies. Equal sets are one node. In each
 band bucket every node is first compared with one member only, a different one
-in each band; what these links join is one component. Then only pairs that
-share a bucket and still lie in different components are compared. After that no
-candidate pair over the threshold joins two components.
+in each band; what these links join is one component. Where a bucket still has
+several components, the rest is searched by prefixes: sets at the threshold must
+share one of their rarest shingles, early enough in both. Versions of a text that
+each have their own changes share none, so they form no pairs.
 """
 
 from __future__ import annotations
@@ -35,15 +36,16 @@ ship_by_value(__name__)
 @dataclass(frozen=True)
 class Settings:
     """``percent``: least similarity of a link. With 20 bands of 5 minima a pair at 85 % is missed
-    as a candidate once in 100,000 times. ``margin`` is over four standard errors of the estimate
-    from bands x rows positions."""
+    as a candidate once in 100,000 times. ``positions``: minima in all, bands x rows or more;
+    ``margin`` is over four standard errors of the estimate from them."""
 
     percent: int = 85
     words: int = 5
     bands: int = 20
     rows: int = 5
+    positions: int = 256
     bits: int = 4
-    margin: float = 0.2
+    margin: float = 0.1
 
 
 def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +95,7 @@ def set_keys(values: np.ndarray, counts: np.ndarray) -> list[bytes | None]:
 
 def signatures(docs: DataFrame, s: Settings) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: set size, set key, band keys and packed low bits of the minima."""
-    n, per_word = s.bands * s.rows, 64 // s.bits
+    n, per_word = s.positions, 64 // s.bits
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, counts = shingle_hashes(batch.column("text"), s.words)
@@ -146,19 +148,22 @@ def estimated_similarity(a: Column, b: Column, s: Settings) -> Column:
             folded = folded.bitwiseOR(F.shiftrightunsigned(d, k))
         return F.bit_count(folded.bitwiseAND(F.lit(lowest)))
 
-    n = s.bands * s.rows
+    n = s.positions
     words = -(-n // (64 // s.bits))
     differ = sum((differing(a[k], b[k]) for k in range(1, words)), differing(a[0], b[0]))
     chance = 2.0 ** -s.bits
     return (F.lit(1.0) - differ / n - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, s: Settings) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b"))).distinct()
+def _sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, s: Settings) -> DataFrame:
+    """The full shingle sets of the nodes in ``wanted``."""
     ids = nodes.join(wanted, "node", "left_semi").select("doc_id")
-    sets = (shingle_sets(docs.join(ids, "doc_id", "left_semi"), s.words)
+    return (shingle_sets(docs.join(ids, "doc_id", "left_semi"), s.words).join(wanted, "node", "left_semi")
             .groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, s: Settings) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets reach the threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -166,6 +171,32 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, s: Settings)
             .where(100 * shared >= s.percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
+def _crossing(apart: DataFrame, sets: DataFrame, s: Settings) -> DataFrame:
+    """Pairs of ``apart(node, group, info)`` in different groups that may reach the threshold.
+
+    Shingles are put in one order, rarest first. Two sets at the threshold have a common shingle among
+    the first of both, and behind it enough is left for the overlap that the threshold takes.
+    """
+    members = sets.join(apart.select("node"), "node", "left_semi").withColumn("size", F.size("shingles"))
+    single = members.select("node", "size", F.explode("shingles").alias("shingle"))
+    often = (single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+             .withColumn("often", F.col("n")).checkpoint())
+    known = join_hot_keys(single, often, ["shingle"], "n", spread="node")
+    # Shingles of one set only come first in the order; they take up places but match nothing.
+    ranked = known.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
+    alone = F.col("size") - F.size("common")
+    reach = F.col("size") - F.ceil(F.col("size") * s.percent / 100) + 1 - alone
+    prefix = (ranked.where(reach > 0)
+              .select("node", "size", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), reach.cast("int"))).alias("at", "c"))
+              .select("node", F.col("c.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"))
+              .join(apart, "node").checkpoint())
+    one = prefix.select("shingle", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("left").alias("left_a"), F.col("info").alias("x"))
+    other = prefix.select("shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("left").alias("left_b"), F.col("info").alias("y"))
+    enough = ((100 + s.percent) * F.least("left_a", "left_b") >= s.percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+    return (one.join(other, (one.shingle == other.shingle) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
+                     & enough & _may_link("x", "y", s)).select("a", "b").distinct())
+
+
 def _may_link(a: str, b: str, s: Settings) -> Column:
     """Whether sizes and packed bits of two nodes leave room for a similarity at the threshold."""
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
@@ -198,22 +229,20 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
              .join(info.select(F.col("node").alias("a"), F.col("info").alias("x")), "a")
              .join(info.select(F.col("node").alias("b"), F.col("info").alias("y")), "b")
              .where(_may_link("x", "y", s)).select("a", "b").checkpoint())
-    links = _confirmed(stars, docs, nodes, s).checkpoint()
+    sets = _sets(docs, nodes, shared.select("node").distinct(), s)
+    links = _confirmed(stars, sets, s).checkpoint()
     groups = _groups(links)
 
-    # What the stars left apart: pairs that share a bucket but no component.
+    # What the stars left apart: nodes of buckets with several components.
     grouped = (shared.select("band", "key", "node").join(groups, "node", "left")
                .withColumn("group", F.coalesce("group", "node")))
-    mixed = (grouped.groupBy("band", "key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-             .where("least != most").select("band", "key"))
-    apart = grouped.join(mixed, ["band", "key"], "left_semi").join(info, "node").checkpoint()
-    one = apart.select("band", "key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("info").alias("x"))
-    other = apart.select("band", "key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("info").alias("y"))
-    crossing = (one.join(other, (one.band == other.band) & (one.key == other.key) & (F.col("a") < F.col("b"))
-                         & (F.col("group_a") != F.col("group_b")) & _may_link("x", "y", s))
-                .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
+    mixed = (grouped.groupBy("band", "key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"))
+             .withColumn("mixed", F.col("least") != F.col("most")).select("band", "key", "members", "mixed"))
+    apart = (join_hot_keys(grouped, mixed, ["band", "key"], "members", spread="node").where("mixed")
+             .select("node", "group").distinct().join(info, "node").checkpoint())
+    crossing = _crossing(apart, sets, s).join(stars, ["a", "b"], "left_anti").checkpoint()
     if not crossing.isEmpty():
-        groups = _groups(links.union(_confirmed(crossing, docs, nodes, s)))
+        groups = _groups(links.union(_confirmed(crossing, sets, s)))
 
     least = (groups.join(nodes.select("node", "doc_id"), "node").groupBy("group")
              .agg(F.min("doc_id").alias("component_id")))
