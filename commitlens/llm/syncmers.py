@@ -45,7 +45,7 @@ def anchors(texts: list[str], s: Settings = Settings()) -> tuple[np.ndarray, np.
     starts = ends - lengths
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     n, window = len(points) - s.size + 1, s.size - s.inner + 1
-    chosen = np.zeros(0, np.int64)
+    chosen, runs = np.zeros(0, np.int64), np.zeros(0, np.uint32)
     if n > 0:
         runs = np.zeros(len(points) - s.inner + 1, np.uint32)
         for k in range(s.inner):
