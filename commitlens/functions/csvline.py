@@ -10,26 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV cell at the start of a string: a quoted cell or an unquoted run.
-_QUOTED_CELL = r'^"((?:[^"]|"")*)"'
-_PLAIN_CELL = r"^([^,]*)"
-# A quoted cell anywhere, used to blank out commas inside quotes when counting.
-_ANY_QUOTED = r'"(?:[^"]|"")*"'
+# Stands for a doubled quote while single quotes are looked for; texts do not hold it.
+_DOUBLED = "\ue000\u0001"
 
 
 def first_csv_cell(line: Column) -> Column:
     """The first cell of a CSV line, unquoted; NULL for an empty line."""
-    quoted = F.regexp_replace(F.regexp_extract(line, _QUOTED_CELL, 1), '""', '"')
-    plain = F.regexp_extract(line, _PLAIN_CELL, 1)
+    behind = F.replace(line.substr(F.lit(2), F.length(line)), F.lit('""'), F.lit(_DOUBLED))
+    quoted = F.replace(F.substring_index(behind, '"', 1), F.lit(_DOUBLED), F.lit('"'))
     return (F.when(F.length(line) == 0, F.lit(None))
-            .when(line.startswith('"') & line.rlike(_QUOTED_CELL), quoted)
-            .otherwise(plain))
+            .when(line.startswith('"') & behind.contains('"'), quoted)
+            .otherwise(F.substring_index(line, ",", 1)))
 
 
 def csv_field_count(line: Column) -> Column:
     """Number of CSV fields in a line; commas inside quoted cells do not count."""
-    flat = F.regexp_replace(line, _ANY_QUOTED, "q")
-    return F.size(F.split(flat, ",", -1))
+    # Quotes part the line by turns into text outside and inside cells; behind an unclosed quote all is outside.
+    pieces = F.split(line, '"', -1)
+    outside = F.filter(pieces, lambda _, i: (i % 2 == 0) | (i == F.size(pieces) - 1))
+    return F.size(F.split(F.array_join(outside, ""), ",", -1))
 
 
 def csv_fields(line: Column, n: int) -> Column:

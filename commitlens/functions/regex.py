@@ -14,6 +14,10 @@ for searching commit messages:
   in names, so names are rewritten to ``g1``, ``g2``, ...
 * Python's ``\\Z`` is Java's ``\\z``.
 
+Syntax that Java lacks or reads differently (``{,3}``, ``[`` or ``&&`` in a class,
+conditionals, the flags ``a``, ``L``, ``u`` and ``x``) is searched by Python's own
+engine in a pandas UDF.
+
 Validity follows Python: a pattern is valid when ``re.compile`` accepts it.
 
 Cheap test first: when a pattern's top-level sequence contains a literal that
@@ -105,6 +109,45 @@ def to_java_regex(pattern: str) -> str:
     return JAVA_FLAGS + _rewrite_outside_classes(body)
 
 
+# Python syntax that java.util.regex rejects or reads differently: flags a, L, u and x, conditionals, braces that
+# are no quantifier, and the escapes \\0, \\a, \\v, \\N, \\U.
+_PYTHON_ONLY = re.compile(r"\(\?[a-zA-Z-]*[aLux]|\(\?\(|(?<!\\)\{(?!\d+(?:,\d*)?\})|\\[0avNU]")
+
+
+def runs_on_jvm(pattern: str) -> bool:
+    """Whether Java finds what Python finds with the pattern; in doubt it does not."""
+    if _PYTHON_ONLY.search(pattern):
+        return False
+    inside, i = False, 0
+    while i < len(pattern):
+        if pattern[i] == "\\":
+            if inside and pattern[i + 1:i + 2] == "b":
+                return False  # a backspace
+            i += 2
+            continue
+        if inside and (pattern[i] == "[" or pattern.startswith("&&", i)):
+            return False
+        if not inside and pattern[i] == "[":
+            inside = True
+            i += pattern[i + 1:i + 2] == "^"
+            if pattern[i + 1:i + 2] == "]":
+                return False
+        elif pattern[i] == "]":
+            inside = False
+        i += 1
+    return True
+
+
+def _python_search(text: Column, pattern: str) -> Column:
+    """Search by Python's engine, for patterns that Java cannot express."""
+    @pandas_udf(BooleanType())
+    def found(texts: pd.Series) -> pd.Series:
+        compiled = re.compile(pattern)
+        return texts.map(lambda t: t is not None and compiled.search(t) is not None).astype(bool)
+
+    return found(text)
+
+
 def required_literal(pattern: str, min_length: int = 3) -> str | None:
     """The longest literal every match of ``pattern`` contains, or None.
 
@@ -131,6 +174,8 @@ def required_literal(pattern: str, min_length: int = 3) -> str | None:
 
 def search(text: Column, pattern: str) -> Column:
     """Unanchored search of one Python-syntax pattern in ``text``."""
+    if not runs_on_jvm(pattern):
+        return _python_search(text, pattern)
     found = text.rlike(to_java_regex(pattern))
     literal = required_literal(pattern)
     return text.contains(literal) & found if literal else found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from commitlens.session import require_checkpoint_root
 
 
-def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
+def min_label_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Component label (least node) per node appearing in ``edges(node, via)``.
 
     Two nodes are connected when they share a ``via`` value, directly or through
@@ -27,7 +27,7 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
     via_min = edges.groupBy(via).agg(F.min(node).alias("vlabel"))
     labels = (edges.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("label"))
               .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("proposed"))
         stepped = labels.join(proposed, node, "left").select(
@@ -42,4 +42,3 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
         labels = updated.select(node, "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

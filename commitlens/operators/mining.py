@@ -4,8 +4,8 @@ The flagship job answers: which commits that change fewer than ``files_below``
 files, at least one of them C, C++ or CUDA source, have a message matching a
 set of regular expressions, and how large is each change?
 
-Plan shape: message regexes run map-side inside the partial aggregation of
-commit_log, so messages never cross the network; only commits that match some
+Plan shape: message regexes filter commit_log before its shuffle, so messages
+and commits that match nothing never cross the network; only commits that match some
 set take part in the join with file statistics; changed_files is shuffled once
 on the commit key, and de-duplication, aggregation and the join all reuse that
 partitioning.
@@ -39,14 +39,15 @@ def label_commits(commit_log: DataFrame, sets: list[PatternSet]) -> DataFrame:
     """Per commit matching at least one set: key and the ``sets`` array of matching set names.
 
     A commit matches a set when any of its rows has a message in which some
-    regex of the set is found. Regexes run inside the partial aggregation, so
-    only keys and flags are shuffled.
+    regex of the set is found. Rows that match nothing are dropped before the
+    shuffle, and of the others only keys and flags pass it.
     """
-    flags = [F.bool_or(flag).alias(f"_set{i}")
-             for i, flag in enumerate(matched_set_names(F.col("message"), sets))]
-    if not flags:
+    if not sets:
         return commit_log.select(*COMMIT_KEY, F.array().cast("array<string>").alias("sets")).limit(0)
-    per_commit = commit_log.groupBy(*COMMIT_KEY).agg(*flags)
+    found = [F.coalesce(flag, F.lit(False)).alias(f"_set{i}")
+             for i, flag in enumerate(matched_set_names(F.col("message"), sets))]
+    hits = commit_log.select(*COMMIT_KEY, *found).where(" or ".join(f"_set{i}" for i in range(len(sets))))
+    per_commit = hits.groupBy(*COMMIT_KEY).agg(*[F.bool_or(f"_set{i}").alias(f"_set{i}") for i in range(len(sets))])
     names = F.array_compact(F.array(*[F.when(F.col(f"_set{i}"), F.lit(s.name)) for i, s in enumerate(sets)]))
     return per_commit.select(*COMMIT_KEY, names.alias("sets")).where(F.size("sets") > 0)
 

@@ -9,19 +9,12 @@ from commitlens.sources.patterns import PatternSet, collect_pattern_sets, load_p
 from commitlens.sources.tables import Tables
 
 
-_SETS_CACHE: dict[tuple[str, str], list[PatternSet]] = {}
-
-
 def pattern_sets(spark: SparkSession, base: str) -> list[PatternSet]:
     """Valid regexes of the pattern files under ``base``, grouped by set.
 
-    Validated once per application and folder; jobs built in the same
-    application reuse the result instead of re-reading the pattern files.
+    Read anew for each job, so that an edited pattern file takes effect at once.
     """
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _SETS_CACHE:
-        _SETS_CACHE[key] = collect_pattern_sets(load_pattern_sets(Tables(spark, base).pattern_lines))
-    return _SETS_CACHE[key]
+    return collect_pattern_sets(load_pattern_sets(Tables(spark, base).pattern_lines))
 
 
 def matches(spark: SparkSession, base: str) -> DataFrame:

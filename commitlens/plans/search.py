@@ -44,13 +44,11 @@ def window_coverage(spark: SparkSession, base: str, result_cap: int = 1000) -> D
     ok = (pages.where(F.col("status") == 200).withColumn("b", parsed_body(F.col("body")))
           .where(F.col("b").isNotNull()))
     first = ok.groupBy(*PAGE_KEY).agg(F.min(F.struct("fetched_at", "fetch_id", "b")).alias("f"))
-    per_page = first.select(*PAGE_KEY, "f.fetched_at", "f.fetch_id", F.col("f.b.total_count").alias("total"),
-                            F.when(F.col("f.b.items").isNotNull(), F.size("f.b.items")).otherwise(0)
-                            .alias("n_items"))
-    agg = per_page.groupBy("run_id", "window_start").agg(
-        F.min(F.when(F.col("total").isNotNull(), F.struct("page", "fetched_at", "fetch_id", "total"))).alias("t"),
-        F.sum("n_items").cast("bigint").alias("items_delivered"))
-    return (agg.where(F.col("t").isNotNull())
+    delivered = first.groupBy("run_id", "window_start").agg(
+        F.sum(F.when(F.col("f.b.items").isNotNull(), F.size("f.b.items")).otherwise(0)).cast("bigint").alias("items_delivered"))
+    totals = (ok.withColumn("total", F.col("b.total_count").try_cast("bigint")).where("total is not null")
+              .groupBy("run_id", "window_start").agg(F.min(F.struct("page", "fetched_at", "fetch_id", "total")).alias("t")))
+    return (totals.join(delivered, ["run_id", "window_start"])
             .select(F.col("run_id").cast("bigint"), "window_start", F.col("t.total").alias("total_count"),
                     "items_delivered", (F.col("t.total") > result_cap).alias("saturated")))
 
@@ -92,12 +90,13 @@ GROUP BY w.run_id, w.window_start, w.fetches, w.pages
 """
 
 WINDOW_COVERAGE_SQL = """
-WITH e AS (SELECT * FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body)
-                          FROM search_responses) WHERE status = 200 AND body IS NOT NULL
+WITH v AS (SELECT * FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body)
+                          FROM search_responses) WHERE status = 200 AND body IS NOT NULL),
+e AS (SELECT * FROM v
            QUALIFY row_number() OVER (PARTITION BY run_id, window_start, page ORDER BY fetched_at, fetch_id) = 1),
 t AS (SELECT run_id, window_start,
              arg_min(CAST(json_extract(body, '$.total_count') AS BIGINT), (page, fetched_at, fetch_id)) AS total_count
-      FROM e WHERE json_type(body, '$.total_count') IN ('BIGINT', 'UBIGINT', 'INTEGER') GROUP BY ALL),
+      FROM v WHERE json_type(body, '$.total_count') IN ('BIGINT', 'UBIGINT', 'INTEGER') GROUP BY ALL),
 n AS (SELECT run_id, window_start,
              CAST(SUM(CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN json_array_length(body, '$.items') ELSE 0 END)
                   AS BIGINT) AS items_delivered

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from commitlens.functions.csvline import first_csv_cell
 from commitlens.functions.regex import regex_is_valid
 
-# Pattern tables are configuration: a few hundred rows at most in practice. The
-# driver holds them to build literal predicates; beyond this many regexes the
-# job refuses rather than building an unbounded expression.
-MAX_PATTERNS = 5000
-
 log = logging.getLogger(__name__)
 
 
@@ -53,14 +48,12 @@ class PatternSet:
 def collect_pattern_sets(pattern_sets: DataFrame, include_empty: bool = False) -> list[PatternSet]:
     """Valid regexes grouped by set, in set and line order.
 
-    The pattern table is small configuration data; its size is checked before it
-    is brought to the driver. Sets whose regexes are all invalid are dropped
+    The pattern table is configuration, written by hand; the driver holds it to
+    build literal predicates. Sets whose regexes are all invalid are dropped
     unless ``include_empty`` is set (an empty set then matches nothing).
     """
     rows = (pattern_sets.select("pattern_set", "pattern_id", "regex", "valid")
-            .orderBy("pattern_set", "pattern_id").limit(MAX_PATTERNS + 1).collect())
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} patterns; split the pattern files into jobs")
+            .orderBy("pattern_set", "pattern_id").collect())
     grouped: dict[str, list] = {}
     for row in rows:
         grouped.setdefault(row.pattern_set, [])

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from commitlens.sources.catalog import parse_iso_utc
 
-# Declared schema of a search response body.
-BODY_SCHEMA = ("total_count BIGINT, incomplete_results BOOLEAN, items ARRAY<STRUCT<name: STRING, "
-               "full_name: STRING, description: STRING, language: STRING, fork: BOOLEAN, "
-               "stargazers_count: BIGINT, forks_count: BIGINT, created_at: STRING, pushed_at: STRING, "
+# Declared schema of a search response body. Numbers and flags are read as text and cast one by
+# one, so that a single mistyped value costs that value and not its page.
+BODY_SCHEMA = ("total_count STRING, incomplete_results STRING, items ARRAY<STRUCT<name: STRING, "
+               "full_name: STRING, description: STRING, language: STRING, fork: STRING, "
+               "stargazers_count: STRING, forks_count: STRING, created_at: STRING, pushed_at: STRING, "
                "html_url: STRING>>")
 PAGE_KEY = ["run_id", "window_start", "page"]
 
@@ -60,5 +61,5 @@ def to_catalog_columns(items: DataFrame) -> DataFrame:
     """Catalog columns from search items; pushed_at parsed as UTC, NULL when unparsable."""
     return items.select(
         "*", F.col("item.name").alias("name"), F.col("item.description").alias("description"),
-        F.col("item.stargazers_count").alias("stars"), F.col("item.forks_count").alias("forks"),
+        F.col("item.stargazers_count").try_cast("bigint").alias("stars"), F.col("item.forks_count").try_cast("bigint").alias("forks"),
         parse_iso_utc(F.col("item.pushed_at")).alias("pushed_at"), F.col("item.html_url").alias("repo_url"))

@@ -42,12 +42,15 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: list[str
     """Upsert ``updates`` into the table at ``path``: matched keys take the preferred row, new keys are added.
 
     ``prefer`` orders candidate rows of one key, greatest first (for example
-    ``[F.col("file_date"), F.col("row_no")]``); rows are never deleted.
+    ``[F.col("file_date"), F.col("row_no")]``); where it leaves a tie, ``updates`` win over
+    the stored row. Rows are never deleted.
     """
     current = read_current(spark, path)
-    both = updates if current is None else current.unionByName(updates.select(*current.columns))
-    cols = [c for c in both.columns if c not in key]
-    rank = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(prefer)], *[F.col(c) for c in cols])
+    both = updates.withColumn("_merged", F.lit(1))
+    if current is not None:
+        both = current.withColumn("_merged", F.lit(0)).unionByName(both.select(*current.columns, "_merged"))
+    cols = [c for c in both.columns if c not in (*key, "_merged")]
+    rank = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(prefer)], "_merged", *[F.col(c) for c in cols])
     merged = both.groupBy(*key).agg(F.max(rank).alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
     versions = _versions(spark, path)
     target = os.path.join(path, f"v{(versions[-1] + 1) if versions else 1}")

@@ -214,7 +214,8 @@ def start_catalog_from_pages(pages: DataFrame, table: str, checkpoint: str,
              .select("fetch_id", "fetched_at", F.posexplode(parsed_body(F.col("body")).items).alias("pos", "item")))
     rows = items.select(F.col("item.html_url").alias("repo_url"), "fetched_at", "fetch_id", "pos",
                         F.col("item.name").alias("name"), F.col("item.description").alias("description"),
-                        F.col("item.stargazers_count").alias("stars"), F.col("item.forks_count").alias("forks"),
+                        F.col("item.stargazers_count").try_cast("bigint").alias("stars"),
+                        F.col("item.forks_count").try_cast("bigint").alias("forks"),
                         parse_iso_utc(F.col("item.pushed_at")).alias("pushed_at")).where(F.col("repo_url").isNotNull())
     latest = rows.groupBy("repo_url").agg(F.max(F.struct("fetched_at", "fetch_id", "pos", "name", "description",
                                                          "stars", "forks", "pushed_at")).alias("l"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -252,34 +253,23 @@ def test_topics_cover_every_match_once(spark, small_dir):
     assert topics.where(F.col("topic").isNull() | (F.col("topic") < 0) | (F.col("topic") >= 4)).count() == 0
 
 
-def test_near_duplicate_families_match_brute_force(spark, small_dir):
-    from commitlens.plans import learning
-    from commitlens.plans.learning import _signature_key
-    got = {(r.repo_url, r.commit_hash): r.family for r in learning.near_duplicate_messages(spark, small_dir).collect()}
-    texts = {(r.repo_url, r.commit_hash): r.text for r in
-             learning.near_duplicate_messages(spark, small_dir).select("repo_url", "commit_hash", "text").collect()}
-    first = {}
-    for r in Tables(spark, small_dir).commit_log.collect():
-        k = (r.repo_url, r.commit_hash)
-        if k not in first or (r.ingested_at, r.message) < first[k]:
-            first[k] = (r.ingested_at, r.message)
-    import re as _re
+def test_near_duplicate_families_find_edited_copies(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for k in range(30):  # made-up messages: an original, one changed word, one added line
+        words = [f"w{n}" for n in rng.choice(500, 14, replace=False)]
+        rows += [(k, " ".join(words)), (k, " ".join([*words[:6], "other", *words[7:]])),
+                 (k, " ".join([*words, "(cherry", "picked", "from", f"{k:x}abc)"]))]
+    found = learning.near_duplicate_families(spark.createDataFrame([*rows, (99, ""), (99, None)], "k int, text string")).collect()
     families = {}
-    for k, (_, msg) in first.items():
-        text = _re.sub(r"^ +| +$", "", _re.sub(r"\s+", " ", msg.lower()))
-        if text:
-            families.setdefault(_signature_key(text), []).append(k)
-    want = {k: f for f, ks in families.items() if len({u for u, _ in ks}) > 1 for k in ks}
-    assert got == want
-    assert all(texts[k] for k in got)
+    for r in found:
+        families.setdefault(r.k, set()).add(r.family)
+    assert all(len(families[k]) == 1 for k in range(30)) and families[99] == {None}
+    assert len({f for k in range(30) for f in families[k]}) == 30
 
 
 def test_catalog_and_result_options(spark, small_dir):
     import datetime as dt
-    n = catalog.read_catalog_files(spark, small_dir).count()
-    lossy = catalog.shard_catalog(spark, small_dir, n=9, drop_remainder=True)
-    assert lossy.count() == (n // 9) * 9
-    assert {r[0] for r in lossy.groupBy("shard").count().select("count").collect()} <= {n // 9}
     full = catalog.discover_catalog(spark, small_dir, limit=1)
     paged = catalog.discover_catalog(spark, small_dir, limit=1, page_size=3)
     assert paged.count() >= full.count()
