@@ -32,6 +32,8 @@ from commitlens.session import require_checkpoint_root
 
 ship_by_value(__name__)
 
+PARITY_BITS = 1024
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -121,15 +123,34 @@ def signatures(docs: DataFrame, s: Settings) -> DataFrame:
                            "doc_id long, n_shingles long, node binary, bands array<long>, packed array<long>")
 
 
+def parities(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``PARITY_BITS`` bits per text, each telling whether an odd number of its shingles fall on it.
+
+    Shingles that two sets share cancel out, so at most as many bits differ as there are shingles in
+    one set only: a bound on the similarity that holds for certain, sharp for short and middling texts.
+    """
+    doc = np.repeat(np.arange(len(counts)), counts)
+    places = doc * PARITY_BITS + (values >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    odd = np.zeros(len(counts) * PARITY_BITS, bool)
+    order, times = np.unique(places, return_counts=True)
+    odd[order] = times % 2 == 1
+    return np.packbits(odd).view(np.int64).reshape(len(counts), PARITY_BITS // 64)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs(text)`` with words: its set key and its whole set of shingle hashes."""
+    """Per row of ``docs(text)`` with words: its set key, its whole set of shingle hashes and their parities."""
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, counts = shingle_hashes(batch.column("text"), words)
         sizes = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         sets = pa.ListArray.from_arrays(pa.array(sizes), pa.array(values.view(np.int64)))
-        return pa.record_batch([pa.array(set_keys(values, counts), pa.binary()), sets], names=["node", "shingles"])
+        parity = parities(values, counts)
+        starts = np.arange(len(counts) + 1, dtype=np.int32) * parity.shape[1]
+        return pa.record_batch([pa.array(set_keys(values, counts), pa.binary()), sets,
+                                pa.ListArray.from_arrays(pa.array(starts), pa.array(parity.reshape(-1)))],
+                               names=["node", "shingles", "parity"])
 
-    return docs.select("text").mapInArrow(textbatch.map_slices(make), "node binary, shingles array<long>")
+    return docs.select("text").mapInArrow(textbatch.map_slices(make),
+                                          "node binary, shingles array<long>, parity array<long>")
 
 
 def estimated_similarity(a: Column, b: Column, s: Settings) -> Column:
@@ -159,7 +180,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, s: Settings) ->
     """The full shingle sets of the nodes in ``wanted``."""
     ids = nodes.join(wanted, "node", "left_semi").select("doc_id")
     return (shingle_sets(docs.join(ids, "doc_id", "left_semi"), s.words).join(wanted, "node", "left_semi")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint())
+            .groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity")).checkpoint())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, s: Settings) -> DataFrame:
@@ -189,12 +210,19 @@ def _crossing(apart: DataFrame, sets: DataFrame, s: Settings) -> DataFrame:
     prefix = (ranked.where(reach > 0)
               .select("node", "size", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), reach.cast("int"))).alias("at", "c"))
               .select("node", F.col("c.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"))
-              .join(apart, "node").checkpoint())
-    one = prefix.select("shingle", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("left").alias("left_a"), F.col("info").alias("x"))
-    other = prefix.select("shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("left").alias("left_b"), F.col("info").alias("y"))
+              .join(apart, "node").join(members.select("node", "parity"), "node").checkpoint())
+    one = prefix.select("shingle", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("left").alias("left_a"), F.col("info").alias("x"), F.col("parity").alias("parity_a"))
+    other = prefix.select("shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("left").alias("left_b"), F.col("info").alias("y"), F.col("parity").alias("parity_b"))
     enough = ((100 + s.percent) * F.least("left_a", "left_b") >= s.percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))
     return (one.join(other, (one.shingle == other.shingle) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-                     & enough & _may_link("x", "y", s)).select("a", "b").distinct())
+                     & enough & _may_link("x", "y", s) & _few_apart("x", "y", s)).select("a", "b").distinct())
+
+
+def _few_apart(a: str, b: str, s: Settings) -> Column:
+    """Whether the parities of two nodes leave room for a similarity at the threshold."""
+    differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(1, PARITY_BITS // 64)),
+                 F.bit_count(F.col("parity_a")[0].bitwiseXOR(F.col("parity_b")[0])))
+    return (100 + s.percent) * differ <= (100 - s.percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
 
 
 def _may_link(a: str, b: str, s: Settings) -> Column:

@@ -187,3 +187,12 @@ def test_pattern_checksums_on_whole_documents(spark, odd_dir):
         want = docs.select(F.sum(F.regexp_count("text", F.lit(pattern)))).first()[0]
         assert job(spark, odd_dir).agg(F.sum(f"n_{kind}")).first()[0] == want
         assert re.fullmatch("[0-9a-f]{64}", job(spark, odd_dir).first().base_sha256)
+
+
+def test_parities_never_differ_by_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        common = rng.integers(0, 1 << 63, size, np.uint64)
+        one, other = np.append(common, rng.integers(0, 1 << 63, 7, np.uint64)), np.append(common, np.uint64(3))
+        bits = near_duplicates.parities(np.concatenate((one, other)), np.array([len(one), len(other)]))
+        assert 0 < np.bitwise_count(bits[0] ^ bits[1]).sum() <= 8
