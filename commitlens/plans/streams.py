@@ -29,11 +29,16 @@ def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
     return jobs.read_stream(spark, table_path(base, table) + "*", getattr(Tables(spark, base), table))
 
 
+def _eligible(spark: SparkSession, base: str, run: str) -> DataFrame:
+    """Commits that may match, written once so that no micro-batch reads ``changed_files`` again."""
+    jobs.eligible_commits(Tables(spark, base).changed_files).write.parquet(f"{run}/eligible")
+    return spark.read.parquet(f"{run}/eligible")
+
+
 def mine_incrementally(spark: SparkSession, base: str) -> DataFrame:
     """Mine commit_log as a stream into an append-only match table; returns the table."""
     run = _run_dir(spark, "mine")
-    t = Tables(spark, base)
-    jobs.start_incremental_mining(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
+    jobs.start_incremental_mining(_stream(spark, base, "commit_log"), _eligible(spark, base, run),
                                   pattern_sets(spark, base), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return jobs.read_incremental_matches(spark, f"{run}/out")
 
@@ -41,8 +46,7 @@ def mine_incrementally(spark: SparkSession, base: str) -> DataFrame:
 def stream_match_counts_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Matches per set and arrival day, kept current as commits stream in."""
     run = _run_dir(spark, "by-day")
-    t = Tables(spark, base)
-    jobs.start_match_counts_by_day(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
+    jobs.start_match_counts_by_day(_stream(spark, base, "commit_log"), _eligible(spark, base, run),
                                    pattern_sets(spark, base), f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return jobs.read_match_counts_by_day(spark, f"{run}/table").select("pattern_set", "day", "n_matches")
 
@@ -50,8 +54,7 @@ def stream_match_counts_by_day(spark: SparkSession, base: str) -> DataFrame:
 def stream_first_match_alerts(spark: SparkSession, base: str) -> DataFrame:
     """First matching commit per repository and set, alerted once."""
     run = _run_dir(spark, "alerts")
-    t = Tables(spark, base)
-    jobs.start_first_match_alerts(_stream(spark, base, "commit_log"), jobs.eligible_commits(t.changed_files),
+    jobs.start_first_match_alerts(_stream(spark, base, "commit_log"), _eligible(spark, base, run),
                                   pattern_sets(spark, base), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return jobs.read_first_match_alerts(spark, f"{run}/out")
 
@@ -94,8 +97,9 @@ def stream_catalog_from_pages(spark: SparkSession, base: str) -> DataFrame:
 def stream_result_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Result lines ingested into one deduplicated match table."""
     run = _run_dir(spark, "results")
-    jobs.start_result_ingest(_stream(spark, base, "result_lines"), f"{run}/out", f"{run}/quarantine",
-                             f"{run}/checkpoint").awaitTermination()
+    for query in jobs.start_result_ingest(_stream(spark, base, "result_lines"), f"{run}/out", f"{run}/quarantine",
+                                          f"{run}/checkpoint"):
+        query.awaitTermination()
     return spark.read.parquet(f"{run}/out")
 
 

@@ -8,19 +8,21 @@ after a failure rewrites the same values.
 
 No job uses a watermark on commit time: old commits can arrive at any moment
 and must still count, so deduplication state is bounded by the number of
-distinct keys (matches, commits or repositories), not by time.
+distinct keys (commits or repositories), not by time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlens.operators.commits import C_FAMILY_SUFFIXES, COMMIT_KEY, commit_file_stats
-from commitlens.operators.mining import matched_set_names, to_match_rows
+from commitlens.operators.mining import MATCH_COLUMNS, matched_set_names, to_match_rows
 from commitlens.sources.patterns import PatternSet
-from commitlens.sources.results import RESULT_COLUMNS, classify_lines
+from commitlens.sources.results import RESULT_COLUMNS, parse_result_lines, quarantined_result_lines
 from commitlens.sources.search_pages import parsed_body
 from commitlens.sources.catalog import parse_iso_utc
 from commitlens.sources.store import BATCH_COLUMN, append_changes, read_latest
@@ -41,42 +43,55 @@ def eligible_commits(changed_files: DataFrame, suffixes: tuple[str, ...] = C_FAM
     return stats.where(F.col("touches_suffix") & (F.col("files_changed") < files_below)).drop("touches_suffix")
 
 
-def matched_rows(commits: DataFrame, sets: list[PatternSet]) -> DataFrame:
-    """Each commit row once per set whose regexes its message matches."""
-    names = F.array_compact(F.array(*[F.when(flag, F.lit(s.name))
-                                      for flag, s in zip(matched_set_names(F.col("message"), sets), sets)]))
-    return commits.select(*COMMIT_KEY, "project_name", "ingested_at", F.explode(names).alias("pattern_set"))
+def _match_state(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], value: str) -> DataFrame:
+    """Per eligible commit, over all rows seen: the least ``value``, and when each set first matched.
+
+    Times are those of micro-batches, so that a batch can tell what is new in it.
+    """
+    rows = commits.withColumn("_batch", F.current_timestamp()).join(eligible, COMMIT_KEY)
+    least = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("value"), F.col("_batch").alias("since")))
+    found = [F.min(F.when(flag, F.col("_batch"))).alias(f"_set{i}")
+             for i, flag in enumerate(matched_set_names(F.col("message"), sets))]
+    stats = [F.first(c).alias(c) for c in eligible.columns if c not in COMMIT_KEY]
+    return rows.groupBy(*COMMIT_KEY).agg(F.min(least).alias("_least"), F.max("_batch").alias("_batch"), *found, *stats)
+
+
+def _new_in_batch(state: DataFrame, sets: list[PatternSet], value: str, corrections: bool = True) -> DataFrame:
+    """One row per commit and set first matched in this batch or, with ``corrections``, whose ``value`` fell in it."""
+    fell = (F.coalesce(F.col("_least.since") == F.col("_batch"), F.lit(False)) if corrections else F.lit(False))
+    names = [F.when((F.col(f"_set{i}") == F.col("_batch")) | (F.col(f"_set{i}").isNotNull() & fell), F.lit(s.name))
+             for i, s in enumerate(sets)]
+    return (state.withColumn("pattern_set", F.explode(F.array_compact(F.array(*names).cast("array<string>"))))
+            .withColumn(value, F.col("_least.value")))
+
+
+def _start(state: DataFrame, record: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(record)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_incremental_mining(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], out_dir: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each (set, commit) match once to ``out_dir`` as commits stream in.
+    """Append each (set, commit) match to ``out_dir`` as commits stream in.
 
-    ``eligible`` is static (``eligible_commits``); the stream-static join needs
-    no state. Matches are aggregated per key in checkpointed state (least
-    project name over the rows seen); a batch appends only the keys first seen
-    in it, recognised by the batch timestamp, into its own ``batch_id=<n>``
-    folder, so a replayed batch rewrites the same rows and a restart adds none.
+    ``eligible`` is static (``eligible_commits``, best written to a table first).
+    The least project name over all rows of a commit is kept in checkpointed
+    state; when a later batch brings a smaller one, the match is appended again
+    with it, and ``read_incremental_matches`` shows the match once. Every batch
+    has its own ``batch_id=<n>`` folder, so a replayed batch rewrites the same rows.
     """
-    hits = matched_rows(commits, sets).join(eligible, COMMIT_KEY).withColumn("_batch_ts", F.current_timestamp())
-    per_match = hits.groupBy("pattern_set", *COMMIT_KEY).agg(
-        F.min("project_name").alias("project_name"),
-        F.first("insertions").alias("insertions"), F.first("deletions").alias("deletions"),
-        F.first("lines_changed").alias("lines_changed"), F.first("files_changed").alias("files_changed"),
-        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        append_changes(to_match_rows(new), out_dir, batch_id)
-
-    writer = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(append_new))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    def record(batch: DataFrame, batch_id: int) -> None:
+        append_changes(to_match_rows(_new_in_batch(batch, sets, "project_name")), out_dir, batch_id)
+
+    return _start(_match_state(commits, eligible, sets, "project_name"), record, checkpoint, available_now)
 
 
 def read_incremental_matches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The match table written by ``start_incremental_mining``."""
-    return spark.read.parquet(out_dir).drop(BATCH_COLUMN)
+    """The match table written by ``start_incremental_mining``, each match with its least project name."""
+    fixed = [c for c in MATCH_COLUMNS if c != "project_name"]
+    return (spark.read.parquet(out_dir).groupBy(*fixed).agg(F.min("project_name").alias("project_name"))
+            .select(*MATCH_COLUMNS))
 
 
 def _changelog_writer(df: DataFrame, table: str, checkpoint: str, available_now: bool):
@@ -90,55 +105,44 @@ def _changelog_writer(df: DataFrame, table: str, checkpoint: str, available_now:
 
 def start_match_counts_by_day(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], table: str,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Matches per set and arrival day, fed as commits stream in.
+    """Matches with the earliest arrival of their commit, fed as commits stream in.
 
-    Each match is aggregated in checkpointed state with its earliest arrival;
-    a batch appends the matches first seen in it, with their arrival day, to
-    its own ``batch_id=<n>`` folder. ``read_match_counts_by_day`` counts them,
-    so no match is counted twice across batches, replays or restarts.
+    A row that arrives late with an earlier time appends the match again with
+    it. ``read_match_counts_by_day`` counts every match once, on its first day.
     """
-    hits = (matched_rows(commits, sets).join(eligible.select(*COMMIT_KEY), COMMIT_KEY)
-            .withColumn("_batch_ts", F.current_timestamp()))
-    per_match = hits.groupBy("pattern_set", *COMMIT_KEY).agg(
-        F.min("ingested_at").alias("arrived_at"),
-        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        append_changes(new.select("pattern_set", *COMMIT_KEY, F.to_date("arrived_at").alias("day")), table, batch_id)
-
-    writer = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(append_new))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    def record(batch: DataFrame, batch_id: int) -> None:
+        new = _new_in_batch(batch, sets, "arrived_at")
+        append_changes(new.select("pattern_set", *COMMIT_KEY, "arrived_at"), table, batch_id)
+
+    return _start(_match_state(commits, eligible.select(*COMMIT_KEY), sets, "ingested_at"), record, checkpoint,
+                  available_now)
 
 
 def read_match_counts_by_day(spark: SparkSession, table: str) -> DataFrame:
     """Current matches per set and arrival day written by ``start_match_counts_by_day``."""
-    return (spark.read.parquet(table).groupBy("pattern_set", "day")
-            .agg(F.count(F.lit(1)).alias("n_matches")))
+    arrivals = spark.read.parquet(table).groupBy("pattern_set", *COMMIT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
+    return arrivals.groupBy("pattern_set", F.to_date("arrived_at").alias("day")).agg(F.count(F.lit(1)).alias("n_matches"))
 
 
 def start_first_match_alerts(commits: DataFrame, eligible: DataFrame, sets: list[PatternSet], out_dir: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One alert per (set, repository) when its first matching commit arrives; never revised.
 
-    The earliest match per (set, repository) is kept in checkpointed aggregation
-    state; a batch appends alerts only for keys first seen in it, into its own
-    ``batch_id=<n>`` folder, so a restart or a replayed batch alerts nobody twice.
+    A batch takes the earliest of its new matches per set and repository and
+    leaves out those that the folders of earlier batches hold, so neither a
+    restart nor a replayed batch alerts anybody twice.
     """
-    hits = (matched_rows(commits, sets).join(eligible.select(*COMMIT_KEY), COMMIT_KEY)
-            .withColumn("_batch_ts", F.current_timestamp()))
-    first = hits.groupBy("pattern_set", "repo_url").agg(
-        F.min(F.struct(F.col("ingested_at").alias("arrived_at"), "commit_hash")).alias("f"),
-        F.min("_batch_ts").alias("_first_seen"), F.max("_batch_ts").alias("_last_seen"))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        append_changes(new.select("pattern_set", "repo_url", "f.commit_hash", "f.arrived_at"), out_dir, batch_id)
-
-    writer = (first.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(append_new))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    def record(batch: DataFrame, batch_id: int) -> None:
+        new = (_new_in_batch(batch, sets, "arrived_at", corrections=False).groupBy("pattern_set", "repo_url")
+               .agg(F.min(F.struct("arrived_at", "commit_hash")).alias("f"))
+               .select("pattern_set", "repo_url", "f.commit_hash", "f.arrived_at"))
+        if batch_id > 0:
+            alerted = batch.sparkSession.read.parquet(out_dir).where(F.col(BATCH_COLUMN) < batch_id)
+            new = new.join(alerted, ["pattern_set", "repo_url"], "left_anti")
+        append_changes(new, out_dir, batch_id)
+
+    return _start(_match_state(commits, eligible.select(*COMMIT_KEY), sets, "ingested_at"), record, checkpoint,
+                  available_now)
 
 
 def read_first_match_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -224,25 +228,19 @@ def start_catalog_from_pages(pages: DataFrame, table: str, checkpoint: str,
 
 
 def start_result_ingest(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> list[StreamingQuery]:
     """Ingest result lines into one deduplicated match table; malformed lines go to quarantine.
 
-    Seen rows are kept in the checkpointed dedupe state, so a restart or a file
-    delivered twice adds no duplicates.
+    Two streams run side by side. Seen rows are kept in the checkpointed dedupe
+    state, and both sinks take every batch exactly once, so a restart or a file
+    delivered twice adds no duplicates to the match table.
     """
-    c = classify_lines(lines)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("kind") == "malformed").select("file_name", "line_no", "line", "n_fields")
-        bad.write.mode("append").parquet(quarantine_dir)
-
-    ok = (c.where((F.col("kind") == "data") & F.col("insertions").isNotNull() & F.col("deletions").isNotNull()
-                  & F.col("lines_changed").isNotNull() & F.col("files_changed").isNotNull())
-          .select("pattern_set", *RESULT_COLUMNS).dropDuplicates(["pattern_set", *RESULT_COLUMNS]))
-    bad_writer = (c.writeStream.option("checkpointLocation", checkpoint + "/quarantine").foreachBatch(route))
-    good_writer = (ok.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-                   .option("checkpointLocation", checkpoint + "/rows"))
-    if available_now:
-        bad_writer, good_writer = bad_writer.trigger(availableNow=True), good_writer.trigger(availableNow=True)
-    bad_writer.start().awaitTermination()
-    return good_writer.start()
+    key = ["pattern_set", *RESULT_COLUMNS]
+    outputs = {"rows": (parse_result_lines(lines).select(*key).dropDuplicates(key), out_dir),
+               "quarantine": (quarantined_result_lines(lines), quarantine_dir)}
+    started = []
+    for name, (rows, folder) in outputs.items():
+        writer = (rows.writeStream.format("parquet").outputMode("append").option("path", folder)
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        started.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    return started

@@ -303,3 +303,46 @@ def test_incremental_mining_takes_least_project_name_in_a_batch(spark):
                                   f"{folder}/ck").awaitTermination()
     rows = jobs.read_incremental_matches(spark, f"{folder}/out").collect()
     assert [(r.pattern_set, r.project_name, r.lines_changed, r.files_changed) for r in rows] == [("perf", "alpha", 7, 1)]
+
+
+def test_match_streams_take_all_rows_of_a_commit_across_restarts(spark):
+    from commitlens.sources.patterns import PatternSet
+    import datetime as dt
+    # Made-up commits: one whose rows differ in message, name and arrival, and a later one of the same repository.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = [dt.datetime(2024, 7, d) for d in range(1, 5)]
+    batches = [[("h1", "mid", "no such words", day[1])], [("h1", "zeta", "a faster kernel", day[2])],
+               [("h1", "alpha", "no such words", day[0]), ("h2", "beta", "a faster kernel", day[3])]]
+    files = spark.createDataFrame([("https://x/o/r", h, "k.cu", None, 3, 4, "MODIFY") for h in ("h1", "h2")],
+                                  "repo_url string, commit_hash string, path string, old_path string, added long, "
+                                  "deleted long, change_type string")
+    sets, eligible = [PatternSet("perf", ("faster.*kernel",), (1,))], jobs.eligible_commits(files)
+    for n, batch in enumerate(batches):
+        rows = spark.createDataFrame([(h, "https://x/o/r", name, message, at) for h, name, message, at in batch],
+                                     "commit_hash string, repo_url string, project_name string, message string, "
+                                     "ingested_at timestamp")
+        rows.write.parquet(f"{folder}/stream/b{n}")
+        stream = jobs.read_stream(spark, f"{folder}/stream/*", rows)
+        for start, name in ((jobs.start_incremental_mining, "mined"), (jobs.start_match_counts_by_day, "days"),
+                            (jobs.start_first_match_alerts, "alerts")):
+            start(stream, eligible, sets, f"{folder}/{name}", f"{folder}/ck-{name}").awaitTermination()
+    mined = jobs.read_incremental_matches(spark, f"{folder}/mined").collect()
+    assert sorted((r.commit_hash, r.project_name) for r in mined) == [("h1", "alpha"), ("h2", "beta")]
+    days = jobs.read_match_counts_by_day(spark, f"{folder}/days").collect()
+    assert sorted((r.day.day, r.n_matches) for r in days) == [(1, 1), (4, 1)]
+    alerts = jobs.read_first_match_alerts(spark, f"{folder}/alerts").collect()
+    assert [(r.commit_hash, r.arrived_at) for r in alerts] == [("h1", day[1])]
+
+
+def test_result_lines_are_ingested_or_quarantined(spark):
+    # Made-up lines: a good one twice, one with a number beyond 64 bits, one too short.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = ["p,u/commit/1,1,2,3,4", "p,u/commit/1,1,2,3,4", "p,u/commit/2,99999999999999999999,2,3,4", "p,u", ""]
+    lines = spark.createDataFrame([("mining_result_07012024_h_perf.csv", n, x) for n, x in enumerate(texts, 1)],
+                                  "file_name string, line_no long, line string")
+    lines.write.parquet(f"{folder}/stream/b0")
+    for query in jobs.start_result_ingest(jobs.read_stream(spark, f"{folder}/stream/*", lines), f"{folder}/out",
+                                          f"{folder}/bad", f"{folder}/ck"):
+        query.awaitTermination()
+    assert spark.read.parquet(f"{folder}/out").count() == 1
+    assert sorted(r.line_no for r in spark.read.parquet(f"{folder}/bad").collect()) == [3, 4]
