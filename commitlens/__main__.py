@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import argparse
 
-from commitlens.plans import analytics, catalog, history, learning, mining, results, search, streams
+from commitlens.plans import analytics, catalog, followup, history, learning, mining, results, search, streams
 from commitlens.session import build_session
 
-MODULES = (mining, analytics, history, catalog, search, results, streams, learning)
+MODULES = (mining, analytics, history, catalog, search, results, streams, learning, followup)
 
 
 def jobs() -> dict:
