@@ -239,10 +239,12 @@ SELECT repo_url, family, COUNT(*) OVER (PARTITION BY family) AS family_size FROM
 def fork_families(spark: SparkSession, base: str) -> DataFrame:
     """Repositories grouped into families connected through shared commit hashes."""
     log = Tables(spark, base).commit_log
-    pairs = log.select("repo_url", "commit_hash").distinct()
-    shared = pairs.groupBy("commit_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("commit_hash")
-    edges = pairs.join(shared, "commit_hash", "left_semi")
-    labels = min_label_components(edges, "repo_url", "commit_hash")
+    # Repositories that share a hash meet in the least of them, so the rounds run over pairs of
+    # repositories instead of commits.
+    shared = (log.groupBy("commit_hash").agg(F.min("repo_url").alias("hub"), F.max("repo_url").alias("other"))
+              .where("hub < other").select("commit_hash", "hub"))
+    edges = log.select("repo_url", "commit_hash").join(shared, "commit_hash").select("repo_url", "hub").distinct()
+    labels = min_label_components(edges, "repo_url", "hub")
     repos = log.select("repo_url").distinct()
     fam = repos.join(labels, "repo_url", "left").select(
         "repo_url", F.coalesce("label", "repo_url").alias("family"))
