@@ -1,18 +1,23 @@
-"""Run one job from the command line and write its result as Parquet.
+"""Run jobs from the command line.
 
-    python -m commitlens JOB TABLES_FOLDER OUT_FOLDER [--master local[8]]
+    python -m commitlens JOB TABLES_FOLDER OUT_FOLDER      write one job's result as Parquet
+    python -m commitlens study TABLES_FOLDER OUT_FOLDER    run the whole study and write its files
+    python -m commitlens import RAW_FOLDER TABLES_FOLDER [--earlier TABLES_FOLDER]
 
-JOB is one of the names listed by ``python -m commitlens --list``.
+JOB is one of the names listed by ``--list``. ``study`` may run again into the same folder; the
+other commands want a new one. Jobs that cut lineage need ``--checkpoints``, a folder that all
+machines share, unless the session's ``spark.checkpoint.dir`` names one.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from commitlens.plans import analytics, catalog, followup, history, learning, mining, results, search, streams
+from commitlens.plans import analytics, catalog, followup, history, imports, learning, mining, results, search, streams, study
 from commitlens.session import build_session
+from commitlens.sources.tables import table_path
 
-MODULES = (mining, analytics, history, catalog, search, results, streams, learning, followup)
+MODULES = (mining, analytics, history, catalog, search, results, streams, learning, followup, study)
 
 
 def jobs() -> dict:
@@ -22,24 +27,35 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
-                    and fn.__code__.co_varnames[:2] == ("spark", "base"):
+                    and fn.__code__.co_varnames[:fn.__code__.co_argcount - len(fn.__defaults__ or ())] == ("spark", "base"):
                 found[name] = fn
     return found
 
 
-def main() -> None:
-    parser = argparse.ArgumentParser(prog="commitlens", description=__doc__)
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="commitlens", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--earlier", default=None)
+    parser.add_argument("--checkpoints", default=None)
     parser.add_argument("--list", action="store_true")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(jobs())))
         return
     spark = build_session(args.master) if args.master else build_session()
-    jobs()[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    if args.checkpoints:
+        spark.sparkContext.setCheckpointDir(args.checkpoints)
+    if args.job == "study":
+        print(study.write_study(spark, args.tables, args.out))
+    elif args.job == "import":
+        report = imports.import_raw_files(spark, args.tables, args.out, args.earlier)
+        report.write.parquet(table_path(args.out, "import_report"))
+    else:
+        jobs()[args.job](spark, args.tables).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.functions.regex import search_any
@@ -124,3 +124,12 @@ def write_matches(matches: DataFrame, out_dir: str, run_date: dt.date, detail: b
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
+
+
+def read_matches(spark: SparkSession, path: str) -> DataFrame:
+    """Matches written by ``write_matches`` without detail: the six values, run date and pattern set."""
+    schema = ("project_name STRING, commit_url STRING, insertions BIGINT, deletions BIGINT, lines_changed BIGINT, "
+              "files_changed BIGINT, run_date STRING, pattern_set STRING")
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("multiLine", True)
+            .option("nullValue", "\0")  # a quoted empty text is no null
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.sources.results import read_result_files
+from commitlens.sources.results import read_numbered_lines
 
 # Cells of a catalog file, in column order, all read as text.
 CATALOG_CELLS = ["serial_no", "name", "description", "stars", "forks", "last_commit", "repo_url", "commit_number"]
 
 
+# Stands for an unquoted empty cell, so that a quoted one stays an empty text.
+NO_TEXT = "\0"
+
+
 def read_text_lines(spark: SparkSession, paths: str) -> DataFrame:
     """Lines of text files (path or glob) with their file name and 1-based line number."""
-    return read_result_files(spark, paths)
+    return read_numbered_lines(spark, paths)
 
 
 def read_catalog_csv(spark: SparkSession, paths: str) -> DataFrame:
@@ -34,9 +38,9 @@ def read_catalog_csv(spark: SparkSession, paths: str) -> DataFrame:
     schema = ", ".join(f"{c} STRING" for c in CATALOG_CELLS)
     rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").csv(paths)
+            .option("mode", "PERMISSIVE").option("nullValue", NO_TEXT).csv(paths)
             .withColumn("file_name", F.col("_metadata.file_name"))
             .withColumn("_id", F.monotonically_increasing_id()))
     first = rows.groupBy("file_name").agg(F.min("_id").alias("_first"))
-    return (rows.join(F.broadcast(first), "file_name")
+    return (rows.join(first, "file_name")
             .select("file_name", (F.col("_id") - F.col("_first") + 1).alias("row_no"), *CATALOG_CELLS))

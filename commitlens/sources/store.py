@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 _DONE = "_SUCCESS"
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store Spark reads it from."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
