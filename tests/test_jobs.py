@@ -268,6 +268,27 @@ def test_near_duplicate_families_find_edited_copies(spark):
     assert len({f for k in range(30) for f in families[k]}) == 30
 
 
+def test_near_duplicate_families_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    for k in range(900):  # made-up messages: a third share half of their words, and those have a copy with three words changed
+        words = [f"w{n}" for n in rng.choice(5000, 12, replace=False)]
+        if k % 3 == 0:
+            words[:6] = ["merge", "branch", "of", "the", "main", "line"]
+            texts.append(" ".join([*words[:9], f"new{k}", f"x{k}", f"y{k}"]))
+        texts.append(" ".join(words))
+    sets = [frozenset(t.split()) for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if shared >= 0.6 * (len(a) + len(sets[j]) - shared) and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    found = {r.k: r.family for r in learning.near_duplicate_families(
+        spark.createDataFrame(list(enumerate(texts)), "k int, text string")).collect()}
+    assert len(set(zip(group, (found[k] for k in range(len(texts)))))) == len(set(group)) == len(set(found.values()))
+
+
 def test_catalog_and_result_options(spark, small_dir):
     import datetime as dt
     full = catalog.discover_catalog(spark, small_dir, limit=1)
