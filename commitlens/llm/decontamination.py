@@ -1,10 +1,9 @@
 """Find copies of benchmark items in documents, edited ones included.
 
-Every item's word n-grams are counted over all documents. In each stretch of an
-item the rarest n-gram becomes a seed: common phrases start no search, and an
-item that many documents copy still has seeds. Where a seed occurs, the item and
-the words around it are aligned by Smith-Waterman, and the alignment's score as a
-share of the item's own is the measure of copying.
+Every word n-gram of an item is a seed, so a copy is found by any n unchanged words
+in a row. Where a seed occurs, the item and the words around it are aligned by
+Smith-Waterman, and the alignment's score as a share of the item's own is the measure
+of copying. Places with too few of the item's words for the least score are not aligned.
 
 Items are searched in blocks of bounded size, each against all documents, so
 their number is not limited.
@@ -31,11 +30,10 @@ NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 @dataclass(frozen=True)
 class Settings:
-    """``seed_words``: words of an n-gram; ``stretch``: n-grams of which the rarest is a seed;
-    ``least_score``: share of an item's own score from which a document counts as a copy."""
+    """``seed_words``: words of an n-gram; ``least_score``: share of an item's own score from which a
+    document counts as a copy."""
 
     seed_words: int = 3
-    stretch: int = 2
     match: float = 1.0
     mismatch: float = -0.6
     gap: float = -0.6
@@ -121,31 +119,10 @@ def _copies_of_block(docs: DataFrame, items: pa.Table, s: Settings) -> DataFrame
     words, counts = textbatch.hashed_words(texts, NOT_IN_WORDS)
     starts = np.cumsum(counts) - counts
     grams, inside = ngrams(words, counts, s.seed_words)
-    known = Seeds(grams[inside])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known.keys), np.int64)
-        for part in textbatch.text_slices(batches):
-            own, ok = ngrams(*textbatch.hashed_words(part.column("text"), NOT_IN_WORDS), s.seed_words)
-            total += np.bincount(known.find(own[ok])[1], minlength=len(total)) if len(total) else 0
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
-
-    often = np.zeros(len(known.keys), np.int64)
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    often[counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
-
-    seeds, owners, places = [], [], []
-    for item, (start, n) in enumerate(zip(starts, counts)):
-        own = np.flatnonzero(inside[start:start + n])
-        rare = often[np.searchsorted(known.keys, grams[start + own])]
-        picked = {int(own[i + rare[i:i + s.stretch].argmin()]) for i in range(max(1, len(own) - s.stretch + 1)) if len(own)}
-        for place in sorted(picked):
-            seeds.append(grams[start + place])
-            owners.append(item)
-            places.append(place)
-    order = np.argsort(np.array(seeds, np.uint64), kind="stable")
-    seeds, owners, places = (np.array(x, t)[order] for x, t in ((seeds, np.uint64), (owners, np.int64), (places, np.int64)))
+    places = np.flatnonzero(inside)
+    places = places[np.argsort(grams[places], kind="stable")]
+    seeds, owners = grams[places], np.repeat(np.arange(len(counts)), counts)[places]
+    places = places - starts[owners]
     wanted = Seeds(seeds)
     lows, highs = np.searchsorted(seeds, wanted.keys), np.searchsorted(seeds, wanted.keys, side="right")
 
@@ -157,15 +134,23 @@ def _copies_of_block(docs: DataFrame, items: pa.Table, s: Settings) -> DataFrame
         at, key = at[ok[at]], key[ok[at]]
         best: dict[tuple[int, int], tuple] = {}
         tried: dict[tuple[int, int], int] = {}
+        seen: set[tuple[int, int, int]] = set()
         for place, k in zip(at.tolist(), key.tolist()):
             doc = int(np.searchsorted(ends, place, side="right"))
             for j in range(lows[k], highs[k]):
                 item, n = int(owners[j]), int(counts[owners[j]])
                 if place < tried.get((doc, item), -1):
                     continue  # lies in a stretch that was aligned already
-                first = max(int(ends[doc] - sizes[doc]), place - int(places[j]) - n // 2 - 2)
-                last = min(int(ends[doc]), place - int(places[j]) + n + n // 2 + 2)
-                score, a, b = align(words[starts[item]:starts[item] + n], own[first:last], s)
+                begin = place - int(places[j])
+                if (doc, item, begin) in seen:
+                    continue  # the same words were aligned for another seed
+                seen.add((doc, item, begin))
+                first = max(int(ends[doc] - sizes[doc]), begin - n // 2 - 2)
+                last = min(int(ends[doc]), begin + n + n // 2 + 2)
+                wording = words[starts[item]:starts[item] + n]
+                if s.match * np.isin(wording, own[first:last]).sum() < s.least_score * s.match * n:
+                    continue  # no alignment can reach the least score
+                score, a, b = align(wording, own[first:last], s)
                 if score >= s.least_score:
                     tried[doc, item] = first + b
                     if score > best.get((doc, item), (0.0,))[0]:

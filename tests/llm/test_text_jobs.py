@@ -125,6 +125,15 @@ def test_edited_copies_of_benchmark_items_are_found(spark):
     assert all(25 <= r.first_word <= 34 and 66 <= r.end_word <= 75 for r in found)
 
 
+def test_copies_with_every_fourth_word_changed_are_found(spark):
+    rng = np.random.default_rng(8)
+    items = [(k, " ".join(f"i{n}" for n in rng.integers(0, 10**6, 40))) for k in range(20)]
+    docs = [(k, " ".join("new" if i % 4 == 3 else w for i, w in enumerate(text.split()))) for k, text in items]
+    found = decontamination.benchmark_copies(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(20)}
+
+
 def test_fingerprints_follow_the_text():
     text, other = (" ".join(np.random.default_rng(k).choice(WORDS, 300)) for k in (6, 7))
     same, near, far = syncmers.fingerprints([text, "x" + text[:-100], other])
