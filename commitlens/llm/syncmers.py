@@ -6,9 +6,10 @@ last run. Whether a k-mer is chosen depends on its own characters alone, so an
 edit changes the anchors that overlap it and no others, and equal passages have
 the same anchors at the same distances wherever they stand.
 
-A fingerprint holds the ``kept`` least anchor hashes of a text, which is a
-uniform sample of its anchors, repeated ones included; two fingerprints estimate the share of anchors
-that two texts have in common.
+A fingerprint holds every anchor of a text with its position. Two texts are
+compared by their steps: two anchors that follow each other, and the distance
+between them. A passage of a few dozen characters that two texts share shows in
+their common steps, however long the texts are.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ ship_by_value(__name__)
 class Settings:
     size: int = 12
     inner: int = 4
-    kept: int = 64
 
 
 def anchors(texts: list[str], s: Settings = Settings()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,30 +73,32 @@ def anchors(texts: list[str], s: Settings = Settings()) -> tuple[np.ndarray, np.
 
 
 def fingerprints(texts: list[str], s: Settings = Settings()) -> list[np.ndarray]:
-    """The least anchor hashes of each text, ascending; an anchor's second and later copies count anew."""
-    text, _, hashes = anchors(texts, s)
-    keys = np.sort((text.astype(np.uint64) << np.uint64(32)) | hashes)
-    fresh = np.ones(len(keys), bool)
-    fresh[1:] = keys[1:] != keys[:-1]
-    at = np.arange(len(keys))
-    repeat = at - np.maximum.accumulate(np.where(fresh, at, 0))
-    again = textbatch.mix((keys & np.uint64(0xFFFFFFFF)) + repeat.astype(np.uint64) * textbatch.PRIME) >> np.uint64(32)
-    high = keys & np.uint64(0xFFFFFFFF00000000)
-    keys = np.unique(np.where(repeat > 0, high | again, keys))
-    starts = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
-    low = keys.astype(np.uint32)
-    return [low[a:min(b, a + s.kept)] for a, b in zip(starts[:-1], starts[1:])]
-
-
-def likeness(a: np.ndarray, b: np.ndarray, kept: int = Settings.kept) -> float:
-    """Estimated share of common anchors, from the least hashes of both texts together.
+    """The position and hash of every anchor of each text, one row each, in order of position."""
+    text, places, hashes = anchors(texts, s)
+    both = np.stack((places.astype("<u4"), hashes.astype("<u4")), axis=1)
+    return np.split(both, np.searchsorted(text, np.arange(1, len(texts)))) if texts else []
+
+
+def steps(fingerprint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct steps of a fingerprint and how often each occurs. A lone anchor is a step of its own."""
+    places, hashes = fingerprint[:, 0].astype(np.uint64), fingerprint[:, 1].astype(np.uint64)
+    if len(hashes) > 1:
+        ahead = (hashes[1:] << np.uint64(32)) | (places[1:] - places[:-1])
+        hashes = textbatch.mix(textbatch.mix(hashes[:-1] + textbatch.PRIME) ^ ahead)
+    return np.unique(hashes, return_counts=True)
+
+
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of common steps among all steps of two fingerprints, repeated ones included.
 
     Two texts without anchors are alike (1); one without is unlike any other (0).
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.union1d(a, b)[:kept]
-    return float(np.isin(both, np.intersect1d(a, b, assume_unique=True), assume_unique=True).mean())
+    (own, times), (other, other_times) = steps(a), steps(b)
+    _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    common = np.minimum(times[i], other_times[j]).sum()
+    return float(common / (times.sum() + other_times.sum() - common))
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
@@ -143,6 +145,7 @@ def compare_with_edits(docs: DataFrame, settings: Settings = Settings()) -> Data
     start of the next document in order of ``doc_id`` (the last one takes the first), or by all of it
     if it is shorter. Null texts count as empty, null ids come first, and rows with equal ids are in
     order of their text. A single row is its own next document. ``docs`` needs ``doc_id`` and ``text``.
+    Fingerprints are pairs of position and hash, each a little-endian 32-bit number.
     """
     s = settings
 
@@ -150,14 +153,13 @@ def compare_with_edits(docs: DataFrame, settings: Settings = Settings()) -> Data
         """All rows but the last, which only serves as the next document."""
         edited = [t[:len(t) - len(t) // 4] + after[:len(t) // 4] for t, after in zip(texts, texts[1:])]
         own, changed = fingerprints(texts, s), fingerprints(edited, s)
-        hexes = [f.astype(">u4").tobytes().hex() for f in own]
         return pa.record_batch([
             pa.array(ids[:-1], pa.int64()), pa.array([len(t) for t in texts[:-1]], pa.int64()),
             pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited], pa.string()),
-            pa.array(hexes[:-1], pa.string()),
-            pa.array([f.astype(">u4").tobytes().hex() for f in changed], pa.string()),
-            pa.array([likeness(a, b, s.kept) for a, b in zip(own, changed)], pa.float64()),
-            pa.array([likeness(a, b, s.kept) for a, b in zip(own, own[1:])], pa.float64())],
+            pa.array([f.tobytes() for f in own[:-1]], pa.binary()),
+            pa.array([f.tobytes() for f in changed], pa.binary()),
+            pa.array([likeness(a, b) for a, b in zip(own, changed)], pa.float64()),
+            pa.array([likeness(a, b) for a, b in zip(own, own[1:])], pa.float64())],
             names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,5 +181,5 @@ def compare_with_edits(docs: DataFrame, settings: Settings = Settings()) -> Data
                 ids, texts = ids[-1:], texts[-1:]
 
     return _with_next(docs).select("doc_id", "text", "_block", "_guest").mapInArrow(
-        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
              "near_edited double, near_next double")

@@ -143,6 +143,14 @@ def test_fingerprints_follow_the_text():
     assert set(zip(places + 2, hashes)) <= set(zip(moved, again))  # anchors depend on their own characters alone
 
 
+def test_a_short_common_passage_shows_in_long_texts():
+    rng = np.random.default_rng(9)
+    one, other = ("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 120_000)) for _ in range(2))
+    shared = other[:70_000] + one[5000:5300] + other[70_300:]
+    a, b, c, edited = syncmers.fingerprints([one, other, shared, one[:60_000] + "#" + one[60_001:]])
+    assert syncmers.likeness(a, b) == 0 < syncmers.likeness(a, c) and 0.99 < syncmers.likeness(a, edited) < 1
+
+
 def test_secrets_and_personal_data(spark):
     key = "q7Zr2Xw9LkP4tVb8NcM3sYd6"
     text = f'é API_KEY = "{key}" and token={key[::-1]} or Kx8Qp2Vn5Rt7Wz3Lm9Jc4Hb6Fd1 but notasecretjustalongplainword'
