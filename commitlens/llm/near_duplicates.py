@@ -179,7 +179,9 @@ def estimated_similarity(a: Column, b: Column, s: Settings) -> Column:
 def _sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, s: Settings) -> DataFrame:
     """The full shingle sets of the nodes in ``wanted``."""
     ids = nodes.join(wanted, "node", "left_semi").select("doc_id")
-    return (shingle_sets(docs.join(ids, "doc_id", "left_semi"), s.words).join(wanted, "node", "left_semi")
+    # Texts without an id cannot be named by one; they are all read and picked by their set.
+    texts = docs.join(ids, "doc_id", "left_semi").union(docs.where("doc_id is null"))
+    return (shingle_sets(texts, s.words).join(wanted, "node", "left_semi")
             .groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity")).checkpoint())
 
 

@@ -62,6 +62,13 @@ def test_near_duplicates_equal_brute_force(spark, copies):
     assert all(r.n_shingles == len(sets[k]) and r.kept == (group[k] == k) for k, r in found.items())
 
 
+def test_a_document_without_id_links_its_near_copies(spark):
+    words = [f"w{k}" for k in range(200)]
+    rows = [(1, " ".join(["a", "b", *words[:-12]])), (None, " ".join(words[:-6])), (2, " ".join([*words[14:-6], "c"]))]
+    found = near_duplicates.near_duplicates(table(spark, rows)).collect()
+    assert [r.component_id for r in found] == [1, 1, 1]
+
+
 def test_odd_rows_and_empty_tables_keep_every_row(spark):
     weights = language_id.train(spark.createDataFrame([("the cat sat", "en"), ("le chat noir", "fr")] * 9, "text string, lang string"))
     jobs = [near_duplicates.near_duplicates, personal_data.find_personal_data, secret_scan.find_secrets, syncmers.compare_with_edits,
