@@ -16,7 +16,7 @@ from commitlens.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 # Odd 64-bit multipliers of the hashes (splitmix64 and the golden ratio).
 PRIME = np.uint64(0x9E3779B97F4A7C15)
