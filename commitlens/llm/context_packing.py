@@ -14,12 +14,10 @@ of a task may have padding.
 from __future__ import annotations
 
 import os
-import sys
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from types import ModuleType
 from unicodedata import is_normalized
 
 import numpy as np
@@ -66,8 +64,8 @@ class WordIds:
 
     def clear(self) -> None:
         # A word's entry is at the low bits of its hash; a newer word takes the place of an older one.
-        self.slots = np.zeros(1 << 22, np.uint64)
-        self.entries = np.zeros(1 << 22, np.int32)
+        self.slots = np.zeros(1 << 21, np.uint64)
+        self.entries = np.zeros(1 << 21, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -135,14 +133,6 @@ class WordIds:
         return ids, per_text
 
 
-def _word_ids(definition: str, s: Settings) -> WordIds:
-    """The word table of this Python worker, kept from task to task."""
-    kept = sys.modules.setdefault("_kept_word_ids", ModuleType("_kept_word_ids"))
-    if getattr(kept, "definition", None) != definition:
-        kept.table, kept.definition = WordIds(definition, s.most_words), definition
-    return kept.table
-
-
 def fill_windows(pieces: list[tuple[int, int, int]], s: Settings, last: bool) -> tuple[list, list]:
     """Windows of full length from ``pieces`` (length, document, start), and the pieces left over.
 
@@ -209,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, settings:
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(definition, s)
+        words = WordIds(definition, s.most_words)  # of this task only, so that idle workers hold none
         first = TaskContext.get().partitionId() << 32
         sequence = step = first
         held: dict[int, tuple] = {}  # documents with pieces that wait for a window

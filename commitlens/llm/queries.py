@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.llm import (context_packing, decontamination, host_reputation, language_id, near_duplicates,
-                            quality_model, secret_scan, syncmers)
+                            quality_model, ranked_search, secret_scan, syncmers, web_archive)
 from commitlens.llm import personal_data as pii
-from commitlens.session import require_checkpoint_root
+from commitlens.session import require_checkpoint_root, scratch_path
 from commitlens.sources.tables import read_table
 
 
@@ -44,7 +46,8 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of every document, and how it holds when a quarter of the text is replaced."""
-    return syncmers.compare_with_edits(read_table(spark, base, "documents"))
+    compared = syncmers.compare_with_edits(read_table(spark, base, "documents"))
+    return compared.withColumns({c: F.base64(c) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +95,15 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "pages")
     labelled = pages.select("page_id", "url", host_reputation.has_article(F.col("html")).alias("good"))
     return host_reputation.judge_pages(labelled, CRAWL_RULES)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every crawled page as read back from web archives that store equal pages once."""
+    require_checkpoint_root(spark)
+    found = web_archive.archive_pages(read_table(spark, base, "pages"), scratch_path(spark, f"archives-{uuid.uuid4().hex}"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def closest_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
