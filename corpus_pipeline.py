@@ -3,7 +3,7 @@
 Each stage takes (spark, documents, folder of the tables) and returns the documents it keeps, with
 the same columns; the last returns the packed pieces. ``run`` writes every stage's result as Parquet
 under the session's checkpoint folder and reads it again, so a lost executor repeats one stage at
-most. Documents without an id cannot be named by a filter; the second and third stage keep them.
+most. The filters go by each row's place in the stored table, so documents may lack an id or share one.
 """
 
 from __future__ import annotations
@@ -26,19 +26,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     return language_id.identify_languages(docs, model).where("not rejected").select(*docs.columns)
 
 
+def _by_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's place in the stored table as ``_row``, which no two rows share and none lacks."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and one of rows that are repeated."""
-    found = near_duplicates.near_duplicates(docs, near_duplicates.Settings(percent=80, bands=25, rows=4)).checkpoint()
-    left = docs.join(found.where("not kept and doc_id is not null").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = left.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    """Keep one document of each group of near copies, the first in the stored table; repeated rows are copies."""
+    rows = _by_place(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                            near_duplicates.Settings(percent=80, bands=25, rows=4))
+    copies = found.where("not kept").select(F.col("doc_id").alias("_row")).checkpoint()
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    copies = decontamination.benchmark_copies(docs, read_table(spark, base, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _by_place(docs)
+    copies = decontamination.benchmark_copies(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, base, "benchmark"))
+    return rows.join(copies.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
