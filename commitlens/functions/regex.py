@@ -1,42 +1,32 @@
 """Regular expressions written in Python syntax, evaluated by Spark's JVM engine.
 
-Pattern files use Python's regex syntax, while ``rlike`` runs java.util.regex.
-The two agree on most syntax; this module bridges the differences that matter
-for searching commit messages:
-
-* ``.`` must match every character except a line feed. Java's ``.`` also stops
-  at CR, U+0085, U+2028 and U+2029, so every pattern runs with the UNIX_LINES
-  flag ``(?d)``.
-* Python's classes (``\\w``, ``\\d``, ``\\s``, ``\\b``) and case folding are
-  Unicode-aware; Java's are ASCII unless ``(?U)`` is set.
-* Python names groups ``(?P<name>...)`` and refers back with ``(?P=name)``;
-  Java uses ``(?<name>...)`` and ``\\k<name>`` and allows only letters and digits
-  in names, so names are rewritten to ``g1``, ``g2``, ...
-* Python's ``\\Z`` is Java's ``\\z``.
-
-Syntax that Java lacks or reads differently (``{,3}``, ``[`` or ``&&`` in a class,
-conditionals, the flags ``a``, ``L``, ``u`` and ``x``) is searched by Python's own
-engine in a pandas UDF.
+Pattern files use Python's regex syntax, while ``rlike`` runs java.util.regex. The two differ in many
+small ways: what ``.``, ``$``, ``\\w``, ``\\s`` and ``\\b`` stand for, which letters are equal when case is
+ignored, how comments, octal escapes, classes and names are written. So a pattern is not rewritten as
+text. It is parsed by Python, and a Java pattern that spells everything out is made from the parse tree,
+free of flags. What has no sure equivalent is searched by Python's own engine in a pandas UDF: back
+references, conditionals, and groups repeated without a limit, for which Java's stack is too small on
+long texts.
 
 Validity follows Python: a pattern is valid when ``re.compile`` accepts it.
 
-Cheap test first: when a pattern's top-level sequence contains a literal that
-every match must include (``condition`` in ``race.*condition``), the search runs
-a byte-level ``contains`` before the regex, so most messages never reach the
-regex engine. Patterns such as ``a.*b`` backtrack over whole lines wherever
-``a`` occurs, so this also bounds their worst cases in practice.
+Cheap test first: when every match must contain a literal (``condition`` in ``race.*condition``), the
+search runs a byte-level ``contains`` before the regex, so most messages never reach the regex engine.
+Patterns such as ``a.*b`` backtrack over whole lines wherever ``a`` occurs, so this also bounds their
+worst cases in practice.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
+from functools import cache, reduce
+from itertools import product
 
 try:
-    from re import _constants as _sre_constants
+    from re import _constants as sre
     from re import _parser as _sre_parser
 except ImportError:  # Python before 3.11
-    import sre_constants as _sre_constants
+    import sre_constants as sre
     import sre_parse as _sre_parser
 
 import pandas as pd
@@ -49,12 +39,6 @@ from commitlens.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Flags prepended to every translated pattern: UNIX_LINES and Unicode classes.
-JAVA_FLAGS = "(?dU)"
-
-_GROUP_DEF = re.compile(r"\(\?P<([A-Za-z_]\w*)>")
-_GROUP_REF = re.compile(r"\(\?P=([A-Za-z_]\w*)\)")
-
 
 def python_regex_is_valid(pattern: str | None) -> bool:
     """True when Python's ``re`` compiles the pattern."""
@@ -73,69 +57,230 @@ def regex_is_valid(patterns: pd.Series) -> pd.Series:
     return patterns.map(python_regex_is_valid).astype(bool)
 
 
-def _rewrite_outside_classes(pattern: str) -> str:
-    """Rewrite ``\\Z`` to ``\\z`` outside character classes."""
+class NotOnJvm(Exception):
+    """The pattern has a part without a sure equivalent in Java."""
+
+
+# Members of Python's character classes, as members of a Java class: for texts, and with the flag ``a``.
+_WORD = {False: r"\p{L}\p{N}_", True: "a-zA-Z0-9_"}
+_DIGIT = {False: r"\p{Nd}", True: "0-9"}
+_SPACE = {False: r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}",
+          True: r"\x09-\x0D\x20"}
+_CLASSES = {sre.CATEGORY_WORD: _WORD, sre.CATEGORY_NOT_WORD: _WORD, sre.CATEGORY_DIGIT: _DIGIT,
+            sre.CATEGORY_NOT_DIGIT: _DIGIT, sre.CATEGORY_SPACE: _SPACE, sre.CATEGORY_NOT_SPACE: _SPACE}
+_NEGATIVE = (sre.CATEGORY_NOT_WORD, sre.CATEGORY_NOT_DIGIT, sre.CATEGORY_NOT_SPACE)
+_ANY = r"(?s:.)"
+# Whether \\B is found in an empty text, which depends on Python's version.
+_EMPTY_HAS_INSIDE = re.search(r"\B", "") is not None
+# More repeats of a group may end Java's stack.
+_MOST_REPEATS = 200
+
+
+@cache
+def _cased() -> dict[str, set[str]]:
+    """Characters that differ in case only, by each of them."""
+    groups: dict[str, set[str]] = {}
+    for c in map(chr, range(0x110000)):
+        # The lower case of a dotted capital I has a second character, which regexes leave out.
+        for other in {c.lower()[0], c.upper()} - {c}:
+            if len(other) == 1:
+                merged = groups.get(c, {c}) | groups.get(other, {other})
+                groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+@cache
+def _equal_characters(code: int, flags: int) -> frozenset[str]:
+    """What a literal character matches."""
+    c = chr(code)
+    if not flags & re.IGNORECASE:
+        return frozenset(c)
+    literal = re.compile(re.escape(c), flags & (re.IGNORECASE | re.ASCII))
+    return frozenset(x for x in _cased().get(c, {c}) | {c} if literal.fullmatch(x))
+
+
+def _character(c: str) -> str:
+    if 0xD800 <= ord(c) < 0xE000:
+        raise NotOnJvm("half of a surrogate pair")
+    return c if c.isascii() and c.isalnum() else f"\\x{{{ord(c):X}}}"
+
+
+def _class(items: list, flags: int) -> str:
+    """A Java expression for one character of a Python class."""
+    negated, members, apart = False, [], []
+    for op, arg in items:
+        if op is sre.NEGATE:
+            negated = True
+        elif op is sre.LITERAL:
+            members += [_character(c) for c in sorted(_equal_characters(arg, flags))]
+        elif op is sre.RANGE:
+            low, high = arg
+            if low < 0xE000 and high >= 0xD800:  # no text holds what lies between
+                members += [f"{_character(chr(a))}-{_character(chr(b))}" for a, b in ((low, 0xD7FF), (0xE000, high)) if a <= b]
+            else:
+                members.append(f"{_character(chr(low))}-{_character(chr(high))}")
+            if flags & re.IGNORECASE:
+                more = {x for c in _cased() if low <= ord(c) <= high for x in _equal_characters(ord(c), flags)}
+                members += [_character(c) for c in sorted(more) if not low <= ord(c) <= high]
+        elif op is sre.CATEGORY and arg in _CLASSES:
+            inside = _CLASSES[arg][bool(flags & re.ASCII)]
+            if arg in _NEGATIVE:
+                apart.append(f"[^{inside}]")
+            else:
+                members.append(inside)
+        else:
+            raise NotOnJvm(str(op))
+    if not apart:
+        return f"[{'^' if negated else ''}{''.join(members)}]"
+    choice = "|".join([f"[{''.join(members)}]"] * bool(members) + apart)
+    return f"(?:(?!{choice}){_ANY})" if negated else f"(?:{choice})"
+
+
+def _position(at, flags: int) -> str:
+    word = f"[{_WORD[bool(flags & re.ASCII)]}]"
+    lines = flags & re.MULTILINE
+    if at is sre.AT_BEGINNING:
+        return r"(?:\A|(?<=\n))" if lines else r"\A"
+    if at is sre.AT_BEGINNING_STRING:
+        return r"\A"
+    if at is sre.AT_END:
+        return r"(?=\n|\z)" if lines else r"(?=\n?\z)"
+    if at is sre.AT_END_STRING:
+        return r"\z"
+    if at is sre.AT_BOUNDARY:
+        return f"(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
+    if at is sre.AT_NON_BOUNDARY:
+        return ("" if _EMPTY_HAS_INSIDE else r"(?!\A\z)") + f"(?:(?<={word})(?={word})|(?<!{word})(?!{word}))"
+    raise NotOnJvm(str(at))
+
+
+def _within(flags: int, add: int, remove: int) -> int:
+    """The flags inside a group that sets or clears some."""
+    if add & (re.ASCII | re.UNICODE):
+        flags &= ~(re.ASCII | re.UNICODE)
+    return (flags | add) & ~remove
+
+
+def _is_character(tree) -> bool:
+    return len(tree) == 1 and tree[0][0] in (sre.LITERAL, sre.NOT_LITERAL, sre.ANY, sre.IN)
+
+
+def _java(tree, flags: int) -> str:
     out = []
-    i, in_class = 0, False
-    while i < len(pattern):
-        ch = pattern[i]
-        if ch == "\\" and i + 1 < len(pattern):
-            nxt = pattern[i + 1]
-            out.append("\\z" if (nxt == "Z" and not in_class) else ch + nxt)
-            i += 2
-            continue
-        if ch == "[" and not in_class:
-            in_class = True
-        elif ch == "]" and in_class:
-            in_class = False
-        out.append(ch)
-        i += 1
+    for op, arg in tree:
+        if op is sre.LITERAL:
+            equal = sorted(_equal_characters(arg, flags))
+            out.append(_character(equal[0]) if len(equal) == 1 else f"[{''.join(map(_character, equal))}]")
+        elif op is sre.NOT_LITERAL:
+            out.append(f"[^{''.join(map(_character, sorted(_equal_characters(arg, flags))))}]")
+        elif op is sre.ANY:
+            out.append(_ANY if flags & re.DOTALL else r"[^\n]")
+        elif op is sre.IN:
+            out.append(_class(arg, flags))
+        elif op is sre.AT:
+            out.append(_position(arg, flags))
+        elif op is sre.BRANCH:
+            out.append(f"(?:{'|'.join(_java(x, flags) for x in arg[1])})")
+        elif op is sre.SUBPATTERN:
+            _, add, remove, inner = arg
+            out.append(f"(?:{_java(inner, _within(flags, add, remove))})")
+        elif op in (sre.MAX_REPEAT, sre.MIN_REPEAT, getattr(sre, "POSSESSIVE_REPEAT", None)):
+            low, high, inner = arg
+            if high > _MOST_REPEATS and not (_is_character(inner) and low < 1 << 20 and (high is sre.MAXREPEAT or high < 1 << 30)):
+                raise NotOnJvm("a long repeat")
+            times = {(0, sre.MAXREPEAT): "*", (1, sre.MAXREPEAT): "+", (0, 1): "?"}.get(
+                (low, high), f"{{{low},{'' if high is sre.MAXREPEAT else high}}}")
+            kind = "" if op is sre.MAX_REPEAT else "?" if op is sre.MIN_REPEAT else "+"
+            out.append(f"(?:{_java(inner, flags)}){times}{kind}")
+        elif op is getattr(sre, "ATOMIC_GROUP", None):
+            out.append(f"(?>{_java(arg, flags)})")
+        elif op in (sre.ASSERT, sre.ASSERT_NOT):
+            sign = "=" if op is sre.ASSERT else "!"
+            out.append(f"(?{'<' if arg[0] < 0 else ''}{sign}{_java(arg[1], flags)})")
+        else:
+            raise NotOnJvm(str(op))
     return "".join(out)
 
 
-def to_java_regex(pattern: str) -> str:
-    """Translate a valid Python-syntax pattern into an equivalent Java pattern."""
-    names: dict[str, str] = {}
-
-    def define(m: re.Match) -> str:
-        names.setdefault(m.group(1), f"g{len(names) + 1}")
-        return f"(?<{names[m.group(1)]}>"
+def _parsed(pattern: str):
+    tree = _sre_parser.parse(pattern)
+    return tree, tree.state.flags
 
-    def refer(m: re.Match) -> str:
-        return f"\\k<{names.get(m.group(1), m.group(1))}>"
 
-    body = _GROUP_DEF.sub(define, pattern)
-    body = _GROUP_REF.sub(refer, body)
-    return JAVA_FLAGS + _rewrite_outside_classes(body)
-
-
-# Python syntax that java.util.regex rejects or reads differently: flags a, L, u and x, conditionals, braces that
-# are no quantifier, and the escapes \\0, \\a, \\v, \\N, \\U.
-_PYTHON_ONLY = re.compile(r"\(\?[a-zA-Z-]*[aLux]|\(\?\(|(?<!\\)\{(?!\d+(?:,\d*)?\})|\\[0avNU]")
+def to_java_regex(pattern: str) -> str | None:
+    """A Java pattern that is found in a text exactly when ``pattern`` is, or None where none is sure."""
+    try:
+        return _java(*_parsed(pattern))
+    except (NotOnJvm, RecursionError):
+        return None
 
 
-def runs_on_jvm(pattern: str) -> bool:
-    """Whether Java finds what Python finds with the pattern; in doubt it does not."""
-    if _PYTHON_ONLY.search(pattern):
-        return False
-    inside, i = False, 0
-    while i < len(pattern):
-        if pattern[i] == "\\":
-            if inside and pattern[i + 1:i + 2] == "b":
-                return False  # a backspace
-            i += 2
+# Texts of a required choice, at most; longer ones are cut up.
+_MOST_TEXTS = 64
+
+
+def _fixed_texts(tree, flags: int) -> set[str] | None:
+    """All texts that a part can match, if they are few; None otherwise."""
+    texts = {""}
+    for op, arg in tree:
+        if op is sre.LITERAL:
+            more = _equal_characters(arg, flags)
+        elif op is sre.IN and all(o is sre.LITERAL for o, _ in arg):
+            more = {c for _, code in arg for c in _equal_characters(code, flags)}
+        elif op is sre.SUBPATTERN:
+            more = _fixed_texts(arg[3], _within(flags, arg[1], arg[2]))
+        elif op is sre.BRANCH:
+            each = [_fixed_texts(x, flags) for x in arg[1]]
+            more = None if None in each else set().union(*each)
+        elif op in (sre.MAX_REPEAT, sre.MIN_REPEAT) and arg[0] == arg[1] <= 8:
+            more = _fixed_texts(list(arg[2]) * arg[0], flags)
+        else:
+            more = None
+        if more is None or len(texts) * len(more) > _MOST_TEXTS:
+            return None
+        texts = {a + b for a, b in product(texts, more)}
+    return texts
+
+
+def _required(tree, flags: int) -> list[frozenset[str]]:
+    """Choices of texts: every match contains at least one text of each."""
+    found, run = [], {""}
+
+    def close() -> None:
+        if min(map(len, run)) > 0:
+            found.append(frozenset(run))
+
+    for node in tree:
+        op, arg = node
+        fixed = _fixed_texts([node], flags)
+        if fixed is not None and len(run) * len(fixed) <= _MOST_TEXTS:
+            run = {a + b for a, b in product(run, fixed)}
             continue
-        if inside and (pattern[i] == "[" or pattern.startswith("&&", i)):
-            return False
-        if not inside and pattern[i] == "[":
-            inside = True
-            i += pattern[i + 1:i + 2] == "^"
-            if pattern[i + 1:i + 2] == "]":
-                return False
-        elif pattern[i] == "]":
-            inside = False
-        i += 1
-    return True
+        close()
+        run = fixed or {""}
+        if fixed is not None:
+            continue
+        if op is sre.SUBPATTERN:
+            found += _required(arg[3], _within(flags, arg[1], arg[2]))
+        elif op is sre.BRANCH:
+            # One choice of each branch, that with the longest texts, makes a choice of the whole.
+            each = [max(_required(x, flags), key=lambda c: min(map(len, c)), default=frozenset()) for x in arg[1]]
+            if all(each):
+                found.append(frozenset().union(*each))
+        elif op in (sre.MAX_REPEAT, sre.MIN_REPEAT, getattr(sre, "POSSESSIVE_REPEAT", None)) and arg[0] > 0:
+            found += _required(arg[2], flags)
+        elif op is getattr(sre, "ATOMIC_GROUP", None):
+            found += _required(arg, flags)
+    close()
+    return found
+
+
+def required_texts(pattern: str, least: int = 3) -> list[frozenset[str]]:
+    """What every text with a match holds: of each choice at least one text, all of ``least`` characters or more.
+
+    No choices mean that nothing is known. Case counts: where it is ignored, all spellings are listed.
+    """
+    return [c for c in _required(*_parsed(pattern)) if min(map(len, c)) >= least]
 
 
 def _python_search(text: Column, pattern: str) -> Column:
@@ -148,35 +293,16 @@ def _python_search(text: Column, pattern: str) -> Column:
     return found(text)
 
 
-def required_literal(pattern: str, min_length: int = 3) -> str | None:
-    """The longest literal every match of ``pattern`` contains, or None.
-
-    Only literal runs of the pattern's top-level sequence count (a top-level
-    alternation has none), and case-insensitive patterns give None.
-    """
-    try:
-        parsed = _sre_parser.parse(pattern)
-    except Exception:
-        return None
-    if parsed.state.flags & (_sre_constants.SRE_FLAG_IGNORECASE | _sre_constants.SRE_FLAG_VERBOSE):
-        return None
-    runs, current = [], []
-    for op, arg in parsed:
-        if op == _sre_constants.LITERAL:
-            current.append(chr(arg))
-        else:
-            runs.append("".join(current))
-            current = []
-    runs.append("".join(current))
-    best = max(runs, key=len)
-    return best if len(best) >= min_length else None
+def required_literal(pattern: str) -> str | None:
+    """The longest literal every match of ``pattern`` contains, or None."""
+    single = [next(iter(c)) for c in required_texts(pattern) if len(c) == 1]
+    return max(single, key=len, default=None)
 
 
 def search(text: Column, pattern: str) -> Column:
     """Unanchored search of one Python-syntax pattern in ``text``."""
-    if not runs_on_jvm(pattern):
-        return _python_search(text, pattern)
-    found = text.rlike(to_java_regex(pattern))
+    java = to_java_regex(pattern)
+    found = _python_search(text, pattern) if java is None else text.rlike(java)
     literal = required_literal(pattern)
     return text.contains(literal) & found if literal else found
 

@@ -36,7 +36,7 @@ def test_regex_agrees_with_python(spark):
 def test_regex_validity_and_translation():
     assert python_regex_is_valid("(?P<x>a)(?P=x)")
     assert not python_regex_is_valid("(unclosed")
-    assert to_java_regex("(?P<long_name>a)(?P=long_name)") == "(?dU)(?<g1>a)\\k<g1>"
+    assert to_java_regex("(?P<long_name>a)b") == "(?:a)b"
 
 
 @settings(max_examples=30, deadline=None)
