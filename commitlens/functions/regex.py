@@ -316,3 +316,19 @@ def search_any(text: Column, patterns: list[str]) -> Column:
     if not patterns:
         return F.lit(False)
     return reduce(lambda acc, p: acc | search(text, p), patterns[1:], search(text, patterns[0]))
+
+
+def search_any_of(texts: Column, patterns: list[str]) -> Column:
+    """True when any pattern is found in any text of an array column."""
+    def found(pattern: str) -> Column:
+        if to_java_regex(pattern) is not None:
+            return F.exists(texts, lambda t: search(t, pattern))
+
+        @pandas_udf(BooleanType())
+        def by_python(arrays: pd.Series) -> pd.Series:
+            compiled = re.compile(pattern)
+            return arrays.map(lambda a: a is not None and any(t is not None and compiled.search(t) for t in a)).astype(bool)
+
+        return by_python(texts)
+
+    return F.coalesce(reduce(lambda acc, p: acc | found(p), patterns, F.lit(False)), F.lit(False))
