@@ -6,10 +6,12 @@ import tempfile
 
 import pytest
 
+from commitlens.operators.message_index import add_messages, search_index, trigram_counts
 from commitlens.operators.mining import mine_commits
 from commitlens.operators.nested import mine_nested, nest_history
-from commitlens.plans import mining, stored_history
+from commitlens.plans import history, mining, stored_history
 from commitlens.sources.patterns import PatternSet
+from commitlens.sources.tables import Tables
 from tests.conftest import rows_of, sql_rows
 
 
@@ -40,3 +42,30 @@ def test_nested_mining_of_repeated_rows(spark):
     want = rows_of(mine_commits(log, files, sets))
     assert rows_of(mine_nested(nest_history(log, files), sets)) == want and len(want) == 2
     assert rows_of(mine_nested(nest_history(log.limit(0), files), sets)) == []
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_message_index(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    want = sql_rows(base, stored_history.MESSAGE_SEARCH_INDEX_SQL)
+    assert rows_of(stored_history.message_search_index(spark, base)) == want
+    # Half of the rows first, then all: old messages are not indexed again, and counts and searches see one history.
+    log, folder = Tables(spark, base).commit_log, tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert [add_messages(part, folder) for part in (log.where("hash(commit_hash) % 2 = 0"), log, log)] == [0, 1, 1]
+    assert rows_of(trigram_counts(spark, folder)) == want
+    for regex in ("speed-?up", "(?i)(cuda|gpu).*kernel", r"\bopti\w+", "^.{0,9}$", "race.*condition", "not in any message"):
+        assert rows_of(search_index(spark, folder, regex)) == rows_of(history.search_messages(spark, base, regex)), regex
+
+
+def test_index_of_a_commit_whose_messages_differ(spark):
+    # Made-up rows: a second message, the same one seen earlier, accents as one character and as two, a long and a short text.
+    columns = "repo_url string, commit_hash string, message string, ingested_at int, author_name string, committed_at int"
+    first = [("r", "a", "abcd", 5, "x", 1), ("r", "b", "e\u0301te", 5, "x", 1), ("r", "b", "\u00e9te", 5, "x", 1), ("r", "c", "ab", 1, "x", 1), ("r", "d", None, 1, "x", 1)]
+    later = [("r", "a", "abce", 6, "y", 2), ("r", "a", "abcd", 4, "z", 3), ("r", "e", "abcd" * 20_000, 6, "y", 2)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in (first, later):
+        add_messages(spark.createDataFrame(rows, columns), folder, part_bytes=50_000)
+    assert rows_of(trigram_counts(spark, folder)) == sorted([
+        ("abc", 2), ("bcd", 2), ("bce", 1), ("cda", 1), ("dab", 1), ("e\u0301t", 1), ("\u0301te", 1), ("\u00e9te", 1)], key=repr)
+    assert rows_of(search_index(spark, folder, "abc")) == [("r", "a", 3, "z"), ("r", "e", 2, "y")]
+    assert rows_of(search_index(spark, folder, "^ab$")) == [("r", "c", 1, "x")]
