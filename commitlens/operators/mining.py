@@ -44,10 +44,10 @@ def label_commits(commit_log: DataFrame, sets: list[PatternSet]) -> DataFrame:
     """
     if not sets:
         return commit_log.select(*COMMIT_KEY, F.array().cast("array<string>").alias("sets")).limit(0)
-    found = [F.coalesce(flag, F.lit(False)).alias(f"_set{i}")
-             for i, flag in enumerate(matched_set_names(F.col("message"), sets))]
-    hits = commit_log.select(*COMMIT_KEY, *found).where(" or ".join(f"_set{i}" for i in range(len(sets))))
-    per_commit = hits.groupBy(*COMMIT_KEY).agg(*[F.bool_or(f"_set{i}").alias(f"_set{i}") for i in range(len(sets))])
+    # One array column, since the optimizer relates every condition to every column name it may stand under.
+    found = F.array(*[F.coalesce(flag, F.lit(False)) for flag in matched_set_names(F.col("message"), sets)])
+    hits = commit_log.select(*COMMIT_KEY, found.alias("_found")).where(F.array_contains("_found", True))
+    per_commit = hits.groupBy(*COMMIT_KEY).agg(*[F.bool_or(F.col("_found")[i]).alias(f"_set{i}") for i in range(len(sets))])
     names = F.array_compact(F.array(*[F.when(F.col(f"_set{i}"), F.lit(s.name)) for i, s in enumerate(sets)]))
     return per_commit.select(*COMMIT_KEY, names.alias("sets")).where(F.size("sets") > 0)
 
