@@ -15,7 +15,7 @@ from commitlens.plans.catalog import DISCOVER_CATALOG_SQL, discover_catalog
 from commitlens.plans.common import pattern_sets
 from commitlens.plans.mining import LOAD_PATTERN_SETS_SQL, MINE_COMMITS_SQL
 from commitlens.plans.results import VALID_RESULT_ROWS_SQL, distinct_rows, pack_rows, write_parts
-from commitlens.sources.catalog import write_catalog
+from commitlens.sources.catalog import catalog_file_name, write_catalog
 from commitlens.sources.patterns import invalid_patterns, load_pattern_sets
 from commitlens.sources.results import parse_result_lines
 from commitlens.sources.store import has_files
@@ -58,7 +58,7 @@ def _counts(spark: SparkSession, base: str, listed: DataFrame, found: DataFrame)
 def write_study(spark: SparkSession, base: str, out: str, run_date: dt.date | None = None) -> str:
     """Run the study and write its outputs into ``out``; returns the folder of this run.
 
-    The run's own folder gets ``invalid_patterns``, ``catalog``, ``shards`` (one file each),
+    The run's own folder gets ``invalid_patterns``, the catalog under its language and date, ``shards`` (one file each),
     ``counts`` and ``merged``, the earlier and new results in size-bounded parts. New matches are
     appended to ``out/matches`` by run date and set; those written by an earlier run are left out,
     so running again adds none twice. Nothing that exists is replaced.
@@ -69,7 +69,7 @@ def write_study(spark: SparkSession, base: str, out: str, run_date: dt.date | No
     store = os.path.join(out, "matches")
     invalid_patterns(load_pattern_sets(t.pattern_lines)).write.option("header", True).option("escape", '"').csv(f"{run}/invalid_patterns")
     listed = sharded_catalog(spark, base).checkpoint()
-    write_catalog(listed, run, "catalog")
+    write_catalog(listed, run, catalog_file_name("Cuda", run_date))
     write_catalog(listed, run, "shards", partition_by="shard", one_file=True)
     found = mine_listed(spark, base, listed).checkpoint()
     _counts(spark, base, listed, found).write.parquet(f"{run}/counts")

@@ -14,6 +14,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Rankings of up to 10,000 rows per group forward no more than these from each task.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    # State of streams grows with the history, so it lies on disk and not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -9,13 +9,20 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from commitlens.__main__ import main
 from commitlens.operators.packing import part_numbers
+from commitlens.plans.history import search_messages
 from commitlens.plans.imports import import_raw_files
+from commitlens.plans.mining import mine_commits
+from commitlens.plans.result_runs import read_parts
+from commitlens.plans.results import matches_upsert
 from commitlens.plans.study import write_study
 from commitlens.sources.results import read_numbered_lines
+from commitlens.sources.store import read_current
 from commitlens.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def new_folder() -> str:
@@ -94,7 +101,7 @@ def test_study_writes_its_files_and_adds_no_match_twice(spark, small_dir):
     assert written == sum(r.new_matches for r in per_url)
     shards = {r.shard for r in counts.select("shard").distinct().collect()}
     assert len(glob.glob(f"{run}/shards/shard=*/*.csv")) == len(shards)
-    for path in glob.glob(f"{run}/catalog/*.csv"):
+    for path in glob.glob(f"{run}/catalog_cuda_07012024/*.csv"):
         with open(path) as lines:
             assert lines.readline() == "Serial No,Name,Description,Stars,Forks,Last Commit,Repository URL\n"
     merged = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/merged")
@@ -105,3 +112,46 @@ def test_study_writes_its_files_and_adds_no_match_twice(spark, small_dir):
     assert again != run
     assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/matches").count() == written
     assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{again}/merged").count() == merged.count()
+
+
+def test_commands_write_single_outputs(spark, small_dir):
+    out = new_folder()
+    for command in ("write-catalog", "write-search-catalogs", "write-counted-catalogs", "write-shards", "write-matches", "write-work"):
+        main([command, small_dir, f"{out}/{command}"])
+        assert glob.glob(f"{out}/{command}/**/*.csv", recursive=True), command
+    main(["nest-history", small_dir, f"{out}/history"])
+    main(["mine-history", small_dir, f"{out}/history", f"{out}/mined"])
+    assert spark.read.parquet(f"{out}/mined").count() == mine_commits(spark, small_dir).count()
+    main(["index-messages", small_dir, f"{out}/index"])
+    main(["find-messages", f"{out}/index", "speed-?up", f"{out}/found"])
+    assert spark.read.parquet(f"{out}/found").count() == search_messages(spark, small_dir).count()
+
+
+def test_an_edited_pattern_folder_and_new_result_files(spark, small_dir):
+    out, patterns, raw = new_folder(), new_folder(), new_folder()
+    write(patterns, "p9.csv", "speed-?up\n")
+    main(["edit-patterns", small_dir, patterns, f"{out}/store", f"{out}/changes"])
+    assert {r.status for r in spark.read.parquet(f"{out}/changes").where("pattern_set = 'p9'").collect()} == {"gained"}
+    # A made-up result file with a line that is too short.
+    write(raw, "mining_result_01022024_n1_speed.csv", "Project Name,Commit URL\np,https://x/o/a/commit/1,1,2,3,1\np,short\n")
+    for _ in range(2):
+        main(["add-results", raw, f"{out}/parts"])
+        assert spark.read.parquet(f"{out}/parts/malformed").select("line").collect() == [("p,short",)]
+        assert read_parts(spark, f"{out}/parts").count() == 1
+
+
+def test_older_catalogs_and_newer_matches_merge(spark, small_dir):
+    store = new_folder()
+    main(["merge-catalog", small_dir, f"{store}/catalog"])
+    newest = rows_of(read_current(spark, f"{store}/catalog"))
+    # The same repositories from a catalog of an earlier date, whose name sorts last.
+    older = new_folder()
+    entries = read_table(spark, small_dir, "catalog_entries")
+    entries.withColumns({"file_name": F.lit("catalog_z_01012001_x.csv"), "row_no": F.monotonically_increasing_id(), "stars": F.lit("1")}).write.parquet(
+        f"{older}/catalog_entries.parquet")
+    main(["merge-catalog", older, f"{store}/catalog"])
+    dated = [r for r in newest if "2001" not in str(r)]
+    assert set(dated) <= set(rows_of(read_current(spark, f"{store}/catalog")))
+    for _ in range(2):
+        main(["merge-matches", small_dir, f"{store}/matches"])
+        assert rows_of(read_current(spark, f"{store}/matches")) == rows_of(matches_upsert(spark, small_dir))
