@@ -49,8 +49,8 @@ def schema_errors(value: Column, schema: dict, path: str = "$") -> list[Column]:
 def _steps(calls: DataFrame) -> DataFrame:
     """Step within the turn of every call that refers to calls of its own turn; null in or behind a circle."""
     keys = ["conv_id", "turn", "call_id"]
-    edges = (calls.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("canonical", F.lit(REFERENCE), 1))).alias("needs"))
-             .join(calls.select("conv_id", "turn", F.col("call_id").alias("needs")), ["conv_id", "turn", "needs"]).checkpoint())
+    edges = (calls.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("canonical", F.lit(REFERENCE), 1))).alias("needs")).distinct()
+             .join(calls.select("conv_id", "turn", F.col("call_id").alias("needs")), ["conv_id", "turn", "needs"], "left_semi").checkpoint())
     waiting = edges.select(*keys).distinct()
     free = (edges.select("conv_id", "turn", F.col("needs").alias("call_id")).distinct()
             .join(waiting, keys, "left_anti").withColumn("step", F.lit(0)))
@@ -71,10 +71,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     ``calls(conv_id, turn, call_id, name, arguments)`` with JSON text in ``arguments``;
     ``results(conv_id, turn, call_id, result)``; ``tools`` has a JSON schema per tool name. Returns ``conv_id, turn,
     step, call_id, name, status, errors, call``. ``call`` has keys in order of their code points at every level and no
-    blanks. ``status`` is ``linked``, ``no result`` or, for a result without a call, ``no call``.
+    blanks. ``status`` is ``linked`` or ``no result``; results that no call takes are rows too, with ``no call`` or,
+    where an earlier result answered the call, ``repeated result``.
 
-    Of calls or results that repeat an id in a conversation the earliest counts (ties: least in text). Rows
-    without conversation or call id are kept and link to nothing. Arguments that are null, no JSON or repeat a key
+    An id may be used again in a later turn: a result answers the latest turn up to its own that calls its id, and
+    of several the earliest counts (ties: least in text). Calls that repeat an id within one turn share its result.
+    Rows without conversation or call id are kept and link to nothing; empty tables give no rows. Arguments that are null, no JSON or repeat a key
     are an error, and so is an unknown tool or a circle of references (``step`` is then null).
     """
     require_checkpoint_root(calls.sparkSession)
@@ -82,14 +84,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     fields = ["turn", "name", "arguments"]
     calls = calls.select(*key, *fields)
-    first = calls.where(has_key).groupBy(*key).agg(F.min(F.struct(*fields)).alias("c")).select(*key, "c.*")
-    calls = first.union(calls.where(~has_key))
     value = F.try_parse_json("arguments")
     calls = calls.withColumn("value", value).withColumn("canonical", F.to_json("value")).checkpoint()
-    answers = (results.where(has_key).groupBy(*key).agg(F.min(F.struct("turn", "result")).alias("r"))
-               .select(*key, F.col("r.turn").alias("result_turn"), "r.result", F.lit(True).alias("answered")))
+    turns = calls.where(has_key).groupBy(*key).agg(F.array_sort(F.collect_set("turn")).alias("turns"))
+    asked = F.array_max(F.filter("turns", lambda t: t <= F.col("turn")))
+    given = (results.where(has_key).select(*key, "turn", "result").join(turns.hint("shuffle_hash"), key, "left")
+             .select(*key, asked.alias("asked"), F.struct("turn", "result").alias("r")))
+    # A result that no call asked for has no turn in ``asked``; all results of one call come together, the earliest first.
+    taken = given.groupBy(*key, "asked").agg(F.array_sort(F.collect_list("r")).alias("r")).checkpoint()
+    answers = taken.where("asked is not null").select(*key, F.col("asked").alias("turn"), F.col("r")[0].result.alias("result"), F.lit(True).alias("answered"))
     steps = _steps(calls.where(has_key)).withColumn("refers", F.lit(True))
-    joined = calls.join(answers, key, "left").join(steps, ["conv_id", "turn", "call_id"], "left")
+    place = ["conv_id", "turn", "call_id"]
+    joined = calls.join(answers.hint("shuffle_hash"), place, "left").join(steps.hint("shuffle_hash"), place, "left")
     circle = F.col("refers").isNotNull() & F.col("step").isNull()
     checks = [F.when(F.col("value").isNull(), F.lit("arguments: no valid JSON")),
               F.when(~F.coalesce(F.col("name").isin(*tools), F.lit(False)), F.lit("name: unknown tool")),
@@ -101,9 +107,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
         "conv_id", "turn", F.when(~circle, F.coalesce("step", F.lit(0))).alias("step"), "call_id", "name",
         F.when(F.col("answered"), "linked").otherwise("no result").alias("status"),
         F.array_compact(F.array(*checks)).alias("errors"), call.alias("call"))
-    lone = (answers.join(first, key, "left_anti").select(*key, "result_turn", "result")
-            .union(results.where(~has_key).select(*key, "turn", "result")))
+    unused = F.when(F.col("asked").isNull(), F.col("r")).otherwise(F.slice("r", 2, F.size("r")))
+    status = F.when(F.col("asked").isNull(), "no call").otherwise("repeated result")
+    lone = (taken.select(*key, F.explode(unused).alias("x"), status.alias("status")).select(*key, "x.turn", "x.result", "status")
+            .union(results.where(~has_key).select(*key, "turn", "result", F.lit("no call"))))
     return linked.union(lone.select(
-        "conv_id", F.col("result_turn").alias("turn"), F.lit(0).alias("step"), "call_id", F.lit(None).cast("string").alias("name"),
-        F.lit("no call").alias("status"), F.array().cast("array<string>").alias("errors"),
-        F.to_json(F.struct(F.col("call_id").alias("id"), "result")).alias("call")))
+        "conv_id", "turn", F.lit(0).alias("step"), "call_id", F.lit(None).cast("string").alias("name"), "status",
+        F.array().cast("array<string>").alias("errors"), F.to_json(F.struct(F.col("call_id").alias("id"), "result")).alias("call")))

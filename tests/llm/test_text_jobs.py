@@ -194,8 +194,10 @@ def test_tool_calls(spark):
     results = [(1, 2, "x", "3"), (1, 4, "z", None), (1, 4, "lost", "?"), (None, 1, "x", "5")]
     found = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
                                        spark.createDataFrame(results, "conv_id long, turn long, call_id string, result string"), tools)
-    rows = {(r.conv_id, r.call_id): r for r in found.collect()}
-    assert len(rows) == 8 and rows[1, "x"].step == 0 and rows[1, "y"].step == 1 and not rows[1, "y"].errors
+    all_rows = found.collect()
+    assert [r.status for r in all_rows if (r.conv_id, r.turn, r.call_id) == (1, 9, "x")] == ["no result"]
+    rows = {(r.conv_id, r.call_id): r for r in all_rows if r.turn != 9}
+    assert len(all_rows) == len(calls) + 2 and len(rows) == 8 and rows[1, "x"].step == 0 and rows[1, "y"].step == 1 and not rows[1, "y"].errors
     assert rows[1, "y"].call == '{"arguments":{"a":{"$result":"x"},"b":[2,1]},"id":"y","name":"add"}'
     assert json.loads(rows[1, "x"].call)["result"] == "3" and rows[1, "z"].errors == ["$.a: not of type integer"]
     assert rows[1, "p"].errors == rows[1, "q"].errors == ["arguments: circle of references"] and rows[1, "p"].step is None
@@ -203,6 +205,23 @@ def test_tool_calls(spark):
     assert {k for k, r in rows.items() if r.status == "no call"} == {(1, "lost"), (None, "x")}
 
 
+def test_tool_calls_whose_ids_come_again(spark):
+    """Ids numbered anew in each turn: every call and every result is returned once, and meets its own turn's."""
+    calls = [(c, t, f"call_{k}", "add", f'{{"a": {t}}}') for c in (1, 2) for t in (1, 3, 5) for k in range(2)] + [(1, 1, "call_0", "add", '{"a": 1}')]
+    results = [(c, t + 1, f"call_{k}", f"{c}-{t}-{k}") for c in (1, 2) for t in (1, 5) for k in range(2)] + [(1, 7, "call_0", "late"), (1, 0, "call_0", "early")]
+    frame = lambda rows, last: spark.createDataFrame(rows, f"conv_id long, turn long, call_id string, {last}")
+    link = lambda a, b: tool_calls.link_tool_calls(frame(a, "name string, arguments string"), frame(b, "result string"), {"add": {"type": "object"}}).collect()
+    found = link(calls, results)
+    assert len(found) == len(calls) + 2
+    for r in found:
+        result = json.loads(r.call).get("result")
+        if r.name is None:
+            assert (r.status, result) in {("repeated result", "late"), ("no call", "early")}
+        else:
+            assert (r.status, result) == (("no result", None) if r.turn == 3 else ("linked", f"{r.conv_id}-{r.turn}-{r.call_id[-1]}"))
+    assert link([], []) == [] and [r.status for r in link([], results[:1])] == ["no call"]
+
+
 def test_pattern_checksums_on_whole_documents(spark, odd_dir):
     """Counts of the plain patterns agree with the patterns run by Spark on every text."""
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
