@@ -64,10 +64,15 @@ FROM {M} m JOIN ({COMMIT_FACTS_SQL}) f USING (repo_url, commit_hash) GROUP BY AL
 """
 
 
+def _log_of(spark: SparkSession, base: str, found: DataFrame) -> DataFrame:
+    """Rows of the history that belong to matches, so that only these are aggregated and shuffled."""
+    return Tables(spark, base).commit_log.join(found.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
+
+
 def matches_per_month(spark: SparkSession, base: str) -> DataFrame:
     """Matching commits per set and UTC calendar month of the commit date."""
-    times = commit_times(Tables(spark, base).commit_log)
-    return (matches(spark, base).join(times, COMMIT_KEY)
+    found = matches(spark, base).select("pattern_set", *COMMIT_KEY)
+    return (found.join(commit_times(_log_of(spark, base, found)), COMMIT_KEY)
             .groupBy("pattern_set", F.trunc(F.to_date("committed_at"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_matches")))
 
@@ -83,8 +88,9 @@ WHERE rank <= 20
 
 def top_authors_by_matches(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k authors with the most matching commits in each set."""
-    authors = Tables(spark, base).commit_log.groupBy(*COMMIT_KEY).agg(F.min("author_name").alias("author_name"))
-    counted = (matches(spark, base).join(authors, COMMIT_KEY)
+    found = matches(spark, base).select("pattern_set", *COMMIT_KEY)
+    authors = _log_of(spark, base, found).groupBy(*COMMIT_KEY).agg(F.min("author_name").alias("author_name"))
+    counted = (found.join(authors, COMMIT_KEY)
                .groupBy("pattern_set", "author_name").agg(F.count(F.lit(1)).alias("n_matches")))
     ranked = top_k(counted, ["pattern_set"], [F.desc("n_matches"), F.asc("author_name")], k)
     return ranked.select("pattern_set", F.col("rank").cast("int"), "author_name", "n_matches")
@@ -124,9 +130,8 @@ def file_suffix(path):
 def change_size_by_suffix(spark: SparkSession, base: str) -> DataFrame:
     """Files and lines added and deleted by file type within matching commits, per set."""
     m = matches(spark, base).select("pattern_set", *COMMIT_KEY)
-    files = distinct_files(Tables(spark, base).changed_files).join(m.select(*COMMIT_KEY).distinct(), COMMIT_KEY,
-                                                                   "left_semi")
-    joined = files.join(m, COMMIT_KEY)
+    changed = Tables(spark, base).changed_files.join(m.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
+    joined = distinct_files(changed).join(m, COMMIT_KEY)
     return (joined.groupBy("pattern_set", file_suffix(F.col("path")).alias("suffix"))
             .agg(F.count(F.lit(1)).alias("files"),
                  F.count(F.when(F.col("added").isNull() | F.col("deleted").isNull(), 1)).alias("binary_files"),
@@ -219,8 +224,9 @@ FROM (SELECT m.pattern_set, m.repo_url, m.commit_hash, f.committed_at
 
 def first_match_per_repo(spark: SparkSession, base: str) -> DataFrame:
     """The earliest matching commit of each repository and set."""
-    times = commit_times(Tables(spark, base).commit_log).select(*COMMIT_KEY, "committed_at")
-    first = (matches(spark, base).join(times, COMMIT_KEY)
+    found = matches(spark, base).select("pattern_set", *COMMIT_KEY)
+    times = commit_times(_log_of(spark, base, found)).select(*COMMIT_KEY, "committed_at")
+    first = (found.join(times, COMMIT_KEY)
              .groupBy("pattern_set", "repo_url").agg(F.min(F.struct("committed_at", "commit_hash")).alias("f")))
     return first.select("pattern_set", "repo_url", "f.commit_hash", "f.committed_at")
 
