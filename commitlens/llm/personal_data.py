@@ -77,11 +77,19 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     """The span without quotes, brackets and stops around it; brackets that belong to it stay."""
-    while end > start and text[end - 1] in ".,;:!?\"'>" or end > start and text[end - 1] in ")]" and (
-            text.count("(", start, end) + text.count("[", start, end) < text.count(")", start, end) + text.count("]", start, end)):
+    opened = text.count("(", start, end) + text.count("[", start, end)
+    closed = text.count(")", start, end) + text.count("]", start, end)
+    while end > start:
+        if text[end - 1] in ")]" and opened < closed:
+            closed -= 1
+        elif text[end - 1] not in ".,;:!?\"'>":
+            break
         end -= 1
-    while start < end and text[start] in "\"'<,;:" or start < end and text[start] in "([" and (
-            text.count("(", start, end) + text.count("[", start, end) > text.count(")", start, end) + text.count("]", start, end)):
+    while start < end:
+        if text[start] in "([" and opened > closed:
+            opened -= 1
+        elif text[start] not in "\"'<,;:":
+            break
         start += 1
     return start, end
 

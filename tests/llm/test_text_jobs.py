@@ -239,3 +239,9 @@ def test_parities_never_differ_by_more_than_the_sets():
         one, other = np.append(common, rng.integers(0, 1 << 63, 7, np.uint64)), np.append(common, np.uint64(3))
         bits = near_duplicates.parities(np.concatenate((one, other)), np.array([len(one), len(other)]))
         assert 0 < np.bitwise_count(bits[0] ^ bits[1]).sum() <= 8
+
+
+def test_trimming_keeps_brackets_that_belong_to_the_span():
+    trim = lambda text: text[slice(*personal_data.trimmed(text, 0, len(text)))]
+    assert [trim(t) for t in ('"+(0)123".', "(a@b.c", "[a@b.c]", "<(030) 12>", "a)]", "((", "")] == ["+(0)123", "a@b.c", "[a@b.c]", "(030) 12", "a", "", ""]
+    assert trim(")" * 1_000_000) == ""
