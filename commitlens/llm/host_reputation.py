@@ -4,32 +4,35 @@ Labelled pages say how often a host's pages are good, but most hosts have few of
 them. Each host's share is therefore drawn toward its registered domain's, each
 domain's toward its suffix's, and each suffix's toward the share of all pages, by
 beta-binomial posteriors. How strongly is estimated from the data: the more the
-groups of a level differ, the less they are drawn together. A host is blocked
+groups under one parent differ from each other, the less they are drawn to it. A host is blocked
 when even the upper bound of its posterior is below a threshold, so a host of
 which little is known is not blocked. Explicit rules come first.
 
 Everything is Spark SQL expressions; the driver sees three sums per level.
+A suffix is the last label of a host, or the last two where a country's domain
+has general ones below it, as in ``co.uk``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.operators.joins import join_hot_keys
+from commitlens.session import require_checkpoint_root
 
 
 @dataclass(frozen=True)
 class Settings:
     """``deviations``: width of the bound in standard deviations; ``least_share``: hosts whose upper bound is
-    below it are blocked; ``wide_suffixes``: suffixes of two labels."""
+    below it are blocked; ``general_labels``: labels that make a suffix together with a country's."""
 
     deviations: float = 2.0
     least_share: float = 0.5
-    wide_suffixes: tuple[str, ...] = field(default=("co.uk", "com.au", "co.jp", "com.br"))
+    general_labels: tuple[str, ...] = ("ac", "co", "com", "edu", "gob", "gov", "go", "mil", "ne", "net", "or", "org")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -54,16 +57,22 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return F.coalesce(*found)
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """Pages' worth of evidence that a group's parent counts for, by the method of moments."""
+def _strength(groups: DataFrame, parent: str | None) -> float:
+    """Pages' worth of evidence that a group's parent counts for, by the method of moments.
+
+    Groups are compared with others of the same parent only, so differences between parents don't count.
+    """
     share = F.col("good") / F.col("n")
-    g, n, squares, spread = groups.where("n > 0").agg(
-        F.count("*"), F.sum("n"), F.sum(F.col("n") * F.col("n")), F.sum(F.col("n") * (share - mean) ** 2)).first()
-    noise = mean * (1 - mean)
-    if not g or g < 2 or noise <= 0 or n <= g:
+    families = groups.where("n > 0").groupBy(*([parent] if parent else [])).agg(
+        F.count("*").alias("others"), F.sum("n").alias("n"), F.sum("good").alias("good"),
+        F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("good") * share).alias("spread"))
+    noise, others = share * (1 - share), F.col("others") - 1
+    spread, chance, room = families.agg(
+        F.sum(F.col("spread") - F.col("good") * share), F.sum(noise * others),
+        F.sum(noise * (F.col("n") - F.col("squares") / F.col("n") - others))).first()
+    if not room or room <= 0:
         return 10.0
-    alike = (spread - (g - 1) * noise) / (noise * (n - squares / n - (g - 1))) if n - squares / n > g - 1 else 0.0
-    return min(max(1 / max(alike, 1e-6) - 1, 0.5), 1000.0)
+    return min(max(1 / max((spread - chance) / room, 1e-6) - 1, 0.5), 1000.0)
 
 
 def host_posteriors(hosts: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -72,7 +81,8 @@ def host_posteriors(hosts: DataFrame, settings: Settings = Settings()) -> DataFr
     ``n`` labelled pages, ``good`` of them good; both may be 0. Without any labelled page all shares are 1.
     """
     labels = F.split("host", r"\.")
-    wide = F.concat_ws(".", F.slice(labels, -2, 2)).isin(*settings.wide_suffixes) & (F.size(labels) > 2)
+    wide = (F.size(labels) > 2) & (F.length(F.get(labels, F.size(labels) - 1)) == 2) & (
+        F.get(labels, F.size(labels) - 2).isin(*settings.general_labels))
     width = F.when(wide, 2).otherwise(1)
 
     def last(k: Column) -> Column:
@@ -84,25 +94,30 @@ def host_posteriors(hosts: DataFrame, settings: Settings = Settings()) -> DataFr
     if not total:
         return hosts.drop("suffix", "domain").withColumns({"share": F.lit(1.0), "upper": F.lit(1.0)})
     mean = good / total
-    sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
+    sums = [F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("members")]
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    strengths = [_strength(level, mean) for level in (suffixes, domains, hosts)]
+    strengths = [_strength(suffixes, None), _strength(domains, "suffix"), _strength(hosts, "domain")]
 
     def drawn(prior: Column, strength: float) -> Column:
         return (F.col("good") + prior * strength) / (F.col("n") + strength)
 
-    suffixes = suffixes.select("suffix", drawn(F.lit(mean), strengths[0]).alias("of_suffix"))
-    domains = domains.join(suffixes, "suffix").select("domain", drawn(F.col("of_suffix"), strengths[1]).alias("of_domain"))
+    suffixes = suffixes.select("suffix", "members", drawn(F.lit(mean), strengths[0]).alias("of_suffix"))
+    domains = join_hot_keys(domains, suffixes, ["suffix"], "members", spread="domain").select(
+        "domain", "members", drawn(F.col("of_suffix"), strengths[1]).alias("of_domain"))
     share = drawn(F.col("of_domain"), strengths[2])
     width = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + strengths[2] + 1))
-    return (hosts.join(domains, "domain").withColumn("share", share)
-            .withColumn("upper", F.least(F.lit(1.0), F.col("share") + settings.deviations * width)).drop("suffix", "domain"))
+    return (join_hot_keys(hosts, domains, ["domain"], "members", spread="host").withColumn("share", share)
+            .withColumn("upper", F.least(F.lit(1.0), F.col("share") + settings.deviations * width))
+            .drop("suffix", "domain", "of_domain"))
 
 
 def has_article(html: Column, least_share: float = 0.4) -> Column:
-    """Whether paragraphs make up enough of a page; null for a null page. A label for pages without a reader's."""
-    text = F.regexp_replace(F.regexp_replace(html, r"(?s)<(script|style|nav|footer)\b.*?</\1>", ""), r"<[^>]*>", "")
+    """Whether paragraphs make up enough of a page; null for a null page. A label for pages without a reader's.
+
+    A script, style, menu or footer that is never closed takes the rest of the page.
+    """
+    text = F.regexp_replace(F.regexp_replace(html, r"(?s)<(script|style|nav|footer)\b.*?(?:</\1>|\z)", ""), r"<[^<>]*>", "")
     return F.length(text) >= least_share * F.length(html)
 
 
@@ -111,12 +126,13 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], settings: Se
 
     Returns ``page_id, host, path, rule, verdict`` (allow or block), the host's posterior ``share`` and ``upper``
     bound. A URL that is null or has no ``://`` has an empty host; such pages are judged together as one host.
-    Repeated rows count and are reported one by one.
+    Repeated rows count and are reported one by one. Labels are read once: the counts per host are checkpointed.
     """
+    require_checkpoint_root(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("good").cast("int").alias("good"))
     counts = parsed.groupBy("host").agg(F.count("*").alias("pages"), F.count("good").alias("n"),
-                                        F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+                                        F.coalesce(F.sum("good"), F.lit(0)).alias("good")).checkpoint()
     judged = host_posteriors(counts, settings).select("host", "pages", "share", "upper")
     joined = join_hot_keys(parsed.select("page_id", "host", "path"), judged, ["host"], "pages", spread="page_id")
     by_host = F.when(F.col("upper") < settings.least_share, "block").otherwise("allow")

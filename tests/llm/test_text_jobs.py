@@ -141,6 +141,39 @@ def test_copies_with_every_fourth_word_changed_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(20)}
 
 
+def plain_score(item: list[str], text: list[str], s: decontamination.Settings) -> float:
+    """Smith-Waterman cell by cell."""
+    best, row = 0.0, [0.0] * (len(text) + 1)
+    for word in item:
+        new = [0.0]
+        for k, other in enumerate(text):
+            new.append(max(0.0, row[k] + (s.match if word == other else s.mismatch), row[k + 1] + s.gap, new[k] + s.gap))
+        row, best = new, max(best, *new)
+    return best / len(item)
+
+
+def test_copies_equal_those_of_a_full_alignment(spark):
+    """Words replaced, put in and left out, in even steps and at random, over a small and a large vocabulary."""
+    rng = np.random.default_rng(10)
+    items = [(k, [f"i{w}" for w in rng.integers(0, 30 if k % 2 else 10**6, int(rng.integers(7, 50)))]) for k in range(16)]
+    docs = []
+    for _, words in items:
+        for step in (1, 2, 3, 4):
+            docs.append([w for i, word in enumerate(words) for w in ([word, "new"] if i % step == step - 1 else [word])])
+            docs.append(["new" if i % (step + 2) == 0 else word for i, word in enumerate(words)])
+            docs.append([word for i, word in enumerate(words) if i % (step + 1)])
+            kinds = rng.choice(4, len(words), p=[0.55, 0.15, 0.15, 0.15])
+            docs.append([w for word, kind in zip(words, kinds) for w in ([word], ["new"], [], [word, "new"])[kind]])
+    docs = [["before"] * int(rng.integers(0, 40)) + d + ["after"] * 5 for d in docs]
+    s = decontamination.Settings(batch_hits=50)
+    want = {(d, i): plain_score(words, doc, s) for d, doc in enumerate(docs) for i, words in items}
+    want = {pair: score for pair, score in want.items() if score >= s.least_score - 1e-9}
+    found = decontamination.benchmark_copies(spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string"),
+                                             spark.createDataFrame([(k, " ".join(w)) for k, w in items], "item_id long, text string"), s).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 6) for r in found} == {pair: round(score, 6) for pair, score in want.items()}
+    assert len(want) > 100
+
+
 def test_fingerprints_follow_the_text():
     text, other = (" ".join(np.random.default_rng(k).choice(WORDS, 300)) for k in (6, 7))
     same, near, far = syncmers.fingerprints([text, "x" + text[:-100], other])
@@ -245,3 +278,55 @@ def test_trimming_keeps_brackets_that_belong_to_the_span():
     trim = lambda text: text[slice(*personal_data.trimmed(text, 0, len(text)))]
     assert [trim(t) for t in ('"+(0)123".', "(a@b.c", "[a@b.c]", "<(030) 12>", "a)]", "((", "")] == ["+(0)123", "a@b.c", "[a@b.c]", "(030) 12", "a", "", ""]
     assert trim(")" * 1_000_000) == ""
+
+
+def plain_posteriors(hosts: dict[str, tuple[int, int]], parents: dict[str, tuple[str, str]]) -> dict[str, float]:
+    """Posterior mean of every host's (n, good) in plain loops; ``parents`` has each host's domain and suffix."""
+    def totals(name):
+        out = {}
+        for host, (n, good) in hosts.items():
+            a, b = out.get(name(host), (0, 0))
+            out[name(host)] = (a + n, b + good)
+        return out
+
+    def strength(groups, parent):
+        spread = chance = room = 0.0
+        for p in {parent(g) for g in groups}:
+            own = [v for g, v in groups.items() if parent(g) == p and v[0]]
+            if not own:
+                continue
+            n = sum(v[0] for v in own)
+            mean = sum(v[1] for v in own) / n
+            spread += sum(v[0] * (v[1] / v[0] - mean) ** 2 for v in own)
+            chance += mean * (1 - mean) * (len(own) - 1)
+            room += mean * (1 - mean) * (n - sum(v[0] ** 2 for v in own) / n - len(own) + 1)
+        return min(max(1 / max((spread - chance) / room, 1e-6) - 1, 0.5), 1000.0) if room > 0 else 10.0
+
+    suffix_of = {domain: suffix for domain, suffix in parents.values()}
+    domains, suffixes = totals(lambda h: parents[h][0]), totals(lambda h: parents[h][1])
+    weights = strength(suffixes, lambda g: 0), strength(domains, suffix_of.get), strength(hosts, lambda h: parents[h][0])
+    drawn = lambda v, prior, weight: (v[1] + prior * weight) / (v[0] + weight)
+    mean = sum(v[1] for v in hosts.values()) / sum(v[0] for v in hosts.values())
+    of_suffix = {k: drawn(v, mean, weights[0]) for k, v in suffixes.items()}
+    of_domain = {k: drawn(v, of_suffix[suffix_of[k]], weights[1]) for k, v in domains.items()}
+    return {h: drawn(v, of_domain[parents[h][0]], weights[2]) for h, v in hosts.items()}
+
+
+def test_host_posteriors_equal_plain_loops(spark):
+    rng = np.random.default_rng(11)
+    parents = {f"h{k}.site{k % 7}.{suffix}": (f"site{k % 7}.{suffix}", suffix) for k in range(30) for suffix in ("com", "org.uk", "de")}
+    parents |= {"": ("", ""), "localhost": ("localhost", "localhost"), "co.uk": ("co.uk", "uk")}
+    hosts = {}
+    for host, (domain, _) in parents.items():
+        n = int(rng.integers(0, 40))
+        hosts[host] = (n, int(rng.binomial(n, 0.9 if "site1" in domain else 0.3)))
+    found = host_reputation.host_posteriors(spark.createDataFrame([(h, *v) for h, v in hosts.items()], "host string, n long, good long")).collect()
+    want = plain_posteriors(hosts, parents)
+    assert {r.host: round(r.share, 9) for r in found} == {h: round(v, 9) for h, v in want.items()}
+    assert all(r.share <= r.upper <= 1 for r in found)
+
+
+def test_articles_are_told_from_menus(spark):
+    pages = ["<p>" + "word " * 50 + "</p>", "<nav>" + "word " * 50 + "</nav><p>a</p>", "<script>" * 100_000, "<" * 300_000, "", None]
+    found = spark.createDataFrame([(p,) for p in pages], "html string").select(host_reputation.has_article("html")).collect()
+    assert [r[0] for r in found] == [True, False, False, True, True, None]
