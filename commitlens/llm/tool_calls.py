@@ -18,25 +18,63 @@ from commitlens.session import require_checkpoint_root
 # Spark's names of variant types for each JSON schema type.
 TYPES = {"string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*",
          "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
-REFERENCE = r'"\$result":"((?:[^"\\]|\\.)*)"'
+REFERENCE = r'"\$result":"((?:[^"\\]|\\.)*+)"'
+
+
+# A string, a number or the text between them.
+TOKEN = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+def canonical_numbers(text: Column) -> Column:
+    """JSON text from ``to_json`` with one spelling for equal numbers: digits without exponent or idle zeros.
+
+    Spark keeps numbers that were written with an exponent as doubles, such as ``100.0`` for ``1e2``. Those
+    beyond 38 digits stay as they are.
+    """
+    def spelled(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole, part = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,18)")
+        plain = F.coalesce(F.when(whole.cast("double") == number, whole.cast("string")),
+                           F.when(part.cast("double") == number, F.regexp_replace(part.cast("string"), r"\.?0+$", "")), token)
+        return F.when(token.rlike(r"^-?[0-9].*(E|\.0$)"), plain).otherwise(token)
+
+    return F.when(text.rlike(r"[0-9](\.0|E)"),
+                  F.array_join(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), spelled), "")).otherwise(text)
 
 
 def schema_errors(value: Column, schema: dict, path: str = "$") -> list[Column]:
     """One column per check of a JSON schema: a message where ``value`` (a variant) fails it, else null.
 
-    Knows ``type``, ``enum``, ``properties`` and ``required``. A reference to another call's result may
-    stand for a value of any type.
+    Knows ``type`` (one or a list), ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems``,
+    ``maxItems``, ``items``, ``properties`` and ``required``. Of an array's elements the first error is given. A
+    reference to another call's result may stand for a value of any type.
     """
     kind = F.schema_of_variant(value)
     refers = kind.startswith("OBJECT<`$result`") | kind.startswith("OBJECT<$result")
+    text, number = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "double")
+    is_number, is_text = kind.rlike(f"^({TYPES['number']})$"), kind == TYPES["string"]
+    elements = F.when(kind.startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
     checks = []
     if "type" in schema:
-        fits = kind.rlike(f"^({TYPES[schema['type']]})$") | refers
-        checks.append(F.when(value.isNotNull() & ~fits, F.lit(f"{path}: not of type {schema['type']}")))
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        fits = refers | kind.rlike("^(" + "|".join(TYPES[t] for t in types) + ")$")
+        if "integer" in types:
+            fits = fits | (is_number & (number == F.floor(number)))
+        checks.append(F.when(value.isNotNull() & ~fits, F.lit(f"{path}: not of type {' or '.join(types)}")))
     if "enum" in schema:
-        text = F.try_variant_get(value, "$", "string")
-        checks.append(F.when(value.isNotNull() & ~refers & ~F.coalesce(text.isin(*map(str, schema["enum"])), F.lit(False)),
+        allowed = [str(v).lower() if isinstance(v, bool) else str(v) for v in schema["enum"]]
+        checks.append(F.when(value.isNotNull() & ~refers & ~F.coalesce(text.isin(*allowed), F.lit(False)),
                              F.lit(f"{path}: not an allowed value")))
+    for low, high, applies, size, what in (("minimum", "maximum", is_number, number, "value"),
+                                           ("minLength", "maxLength", is_text, F.length(text), "length"),
+                                           ("minItems", "maxItems", elements.isNotNull(), F.size(elements), "number of elements")):
+        if low in schema:
+            checks.append(F.when(applies & (size < schema[low]), F.lit(f"{path}: {what} below {schema[low]}")))
+        if high in schema:
+            checks.append(F.when(applies & (size > schema[high]), F.lit(f"{path}: {what} above {schema[high]}")))
+    if schema.get("items"):
+        checks.append(F.get(F.flatten(F.transform(elements, lambda x: F.array_compact(F.array(
+            F.lit(None).cast("string"), *schema_errors(x, schema["items"], f"{path}[]"))))), F.lit(0)))
     for name, inner in schema.get("properties", {}).items():
         step = "['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
         part = F.try_variant_get(value, "$" + step, "variant")
@@ -70,8 +108,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
 
     ``calls(conv_id, turn, call_id, name, arguments)`` with JSON text in ``arguments``;
     ``results(conv_id, turn, call_id, result)``; ``tools`` has a JSON schema per tool name. Returns ``conv_id, turn,
-    step, call_id, name, status, errors, call``. ``call`` has keys in order of their code points at every level and no
-    blanks. ``status`` is ``linked`` or ``no result``; results that no call takes are rows too, with ``no call`` or,
+    step, call_id, name, status, errors, call``. ``call`` has keys in order of their code points at every level, no
+    blanks, and one spelling for equal numbers. ``status`` is ``linked`` or ``no result``; results that no call takes are rows too, with ``no call`` or,
     where an earlier result answered the call, ``repeated result``.
 
     An id may be used again in a later turn: a result answers the latest turn up to its own that calls its id, and
@@ -106,7 +144,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     linked = joined.select(
         "conv_id", "turn", F.when(~circle, F.coalesce("step", F.lit(0))).alias("step"), "call_id", "name",
         F.when(F.col("answered"), "linked").otherwise("no result").alias("status"),
-        F.array_compact(F.array(*checks)).alias("errors"), call.alias("call"))
+        F.array_compact(F.array(*checks)).alias("errors"), canonical_numbers(call).alias("call"))
     unused = F.when(F.col("asked").isNull(), F.col("r")).otherwise(F.slice("r", 2, F.size("r")))
     status = F.when(F.col("asked").isNull(), "no call").otherwise("repeated result")
     lone = (taken.select(*key, F.explode(unused).alias("x"), status.alias("status")).select(*key, "x.turn", "x.result", "status")

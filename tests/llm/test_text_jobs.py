@@ -238,6 +238,39 @@ def test_tool_calls(spark):
     assert {k for k, r in rows.items() if r.status == "no call"} == {(1, "lost"), (None, "x")}
 
 
+def test_equal_numbers_have_one_spelling(spark):
+    groups = [["100", "1e2", "100.0", "1E+2", "10000e-2"], ["1.5", "1.50", "15e-1"], ["0", "-0", "0.0", "0e5"], ["10000000", "1e7"], ["0.00001", "1e-5"],
+              ["-120", "-1.2e2"], ["100000000000000000000", "1e20"], ["0.1234567890123456789"], ["1e300"], ['"1.0 \\\\\\" 2E5"'], ["true"]]
+    rows = [(k, f'{{"a 1.0":[{number},"x"],"b":{number}}}') for k, group in enumerate(groups) for number in group]
+    text = F.to_json(F.try_parse_json("t"))
+    found = spark.createDataFrame(rows, "k long, t string").select("k", "t", tool_calls.canonical_numbers(text).alias("out")).collect()
+    assert len({r.out for r in found}) == len(groups) and all(r.out == rows[i][1] for i, r in enumerate(found) if i == 0 or r.k != found[i - 1].k and r.k != 8)
+    assert all(json.loads(r.out) == json.loads(r.t) for r in found)
+
+
+def test_very_long_arguments(spark):
+    """Long strings with many escapes, as a value and as the id of a reference."""
+    long = 'x' * 300_000 + '\\"' * 100_000
+    text = f'{{"a":{{"$result":"{long}"}},"b":1e1,"c":"{long}"}}'
+    calls = spark.createDataFrame([(1, 1, "p", "add", text)], "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, result string")
+    found = tool_calls.link_tool_calls(calls, results, {"add": {}}).first()
+    assert found.errors == [] and found.call == f'{{"arguments":{text.replace("1e1", "10")},"id":"p","name":"add"}}'
+
+
+def test_schema_checks(spark):
+    schema = {"type": "object", "properties": {
+        "n": {"type": ["integer", "null"], "minimum": 1, "maximum": 9}, "s": {"type": "string", "minLength": 2, "maxLength": 3},
+        "l": {"type": "array", "minItems": 1, "maxItems": 2, "items": {"type": "object", "required": ["x"], "properties": {"x": {"enum": [1, True, "a"]}}}}}}
+    cases = {'{"n":1e0,"s":"ab","l":[{"x":1},{"x":true}]}': None, '{"n":null}': None, "{}": None, '{"n":1.5}': "$.n: not of type integer or null",
+             '{"n":0}': "$.n: value below 1", '{"n":10}': "$.n: value above 9", '{"s":"a"}': "$.s: length below 2", '{"s":"abcd"}': "$.s: length above 3",
+             '{"s":5}': "$.s: not of type string", '{"l":[]}': "$.l: number of elements below 1", '{"l":[{"x":"a"},{}]}': "$.l[].x: missing",
+             '{"l":[{"x":"a"},{"x":2}]}': "$.l[].x: not an allowed value", '{"l":[3]}': "$.l[]: not of type object", '{"n":{"$result":"q"}}': None}
+    checks = F.array_compact(F.array(*tool_calls.schema_errors(F.try_parse_json("t"), schema)))
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select("t", checks.alias("errors")).collect()
+    assert {r.t: (r.errors or [None])[0] for r in found} == cases
+
+
 def test_tool_calls_whose_ids_come_again(spark):
     """Ids numbered anew in each turn: every call and every result is returned once, and meets its own turn's."""
     calls = [(c, t, f"call_{k}", "add", f'{{"a": {t}}}') for c in (1, 2) for t in (1, 3, 5) for k in range(2)] + [(1, 1, "call_0", "add", '{"a": 1}')]
