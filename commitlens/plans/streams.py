@@ -63,7 +63,7 @@ def stream_commit_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The commit stream with repeated deliveries folded into one row per commit."""
     run = _run_dir(spark, "dedup")
     jobs.start_commit_dedup(_stream(spark, base, "commit_log"), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return read_latest(spark, f"{run}/table", ["repo_url", "commit_hash"]).select(
+    return jobs.read_commits_once(spark, f"{run}/table").select(
         "repo_url", "commit_hash", "first_ingested_at", "deliveries", "message", "committed_at", "author_name")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -150,18 +150,30 @@ def read_first_match_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).drop(BATCH_COLUMN)
 
 
+def _first_delivery(deliveries: Column) -> list[Column]:
+    """Aggregates that fold rows of one commit: its first arrival (ties: least message) and the sum of ``deliveries``."""
+    first = F.struct("first_ingested_at", "message", "committed_at", "author_name")
+    return [F.min(first).alias("first"), F.sum(deliveries).alias("deliveries")]
+
+
 def start_commit_dedup(commits: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """One row per commit with its first arrival and delivery count, as a changelog table.
+    """Fold repeated deliveries of a commit within each batch; ``read_commits_once`` folds the batches.
 
-    The per-commit aggregate lives in the checkpointed state; each batch
-    appends only the commits it touched.
+    Both steps take the earliest row and add up counts, so the order of arrival doesn't matter and the stream
+    needs no state: its cost and memory follow the batch, however long it runs. A replayed batch replaces its own rows.
     """
-    agg = commits.groupBy(*COMMIT_KEY).agg(
-        F.min(F.struct("ingested_at", "message", "committed_at", "author_name")).alias("f"),
-        F.count(F.lit(1)).alias("deliveries"))
-    out = agg.select(*COMMIT_KEY, F.col("f.ingested_at").alias("first_ingested_at"), "deliveries",
-                     "f.message", "f.committed_at", "f.author_name")
-    return _changelog_writer(out, table, checkpoint, available_now).start()
+    def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumnRenamed("ingested_at", "first_ingested_at")
+        append_changes(rows.groupBy(*COMMIT_KEY).agg(*_first_delivery(F.lit(1))).select(*COMMIT_KEY, "first.*", "deliveries"), table, batch_id)
+
+    writer = commits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(record)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_commits_once(spark: SparkSession, table: str) -> DataFrame:
+    """One row per commit written by ``start_commit_dedup``, with its first arrival and delivery count."""
+    return (spark.read.parquet(table).groupBy(*COMMIT_KEY).agg(*_first_delivery(F.col("deliveries")))
+            .select(*COMMIT_KEY, "first.*", "deliveries"))
 
 
 def start_commit_counts_upsert(commits: DataFrame, table: str, checkpoint: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import Window
@@ -367,3 +368,19 @@ def test_result_lines_are_ingested_or_quarantined(spark):
         query.awaitTermination()
     assert spark.read.parquet(f"{folder}/out").count() == 1
     assert sorted(r.line_no for r in spark.read.parquet(f"{folder}/bad").collect()) == [3, 4]
+
+
+def test_commits_are_written_once_whatever_order_they_arrive_in(spark):
+    """Three runs of one stream; the earliest delivery comes last, with a tie on its time."""
+    schema = "repo_url string, commit_hash string, message string, author_name string, committed_at timestamp, ingested_at timestamp"
+    row = lambda repo, key, text, hour: (repo, key, text, "someone", datetime(2024, 1, 1), datetime(2024, 1, 2, hour))
+    runs = [[row("r", "a", "late", 9), row("r", "a", "late", 9), row("s", "a", "other repository", 5)],
+            [row("r", "a", "later", 10), row("r", None, None, 3)],
+            [row("r", "a", "second", 4), row("r", "a", "first", 4), row("r", None, "no hash", 2)]]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for step, rows in enumerate(runs):
+        landed = spark.createDataFrame(rows, schema)
+        landed.write.parquet(f"{run}/stream/batch{step}")
+        jobs.start_commit_dedup(jobs.read_stream(spark, f"{run}/stream/*", landed), f"{run}/table", f"{run}/ck").awaitTermination()
+    found = {(r.repo_url, r.commit_hash): (r.message, r.first_ingested_at.hour, r.deliveries) for r in jobs.read_commits_once(spark, f"{run}/table").collect()}
+    assert found == {("r", "a"): ("first", 4, 5), ("s", "a"): ("other repository", 5, 1), ("r", None): ("no hash", 2, 2)}
