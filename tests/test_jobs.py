@@ -269,6 +269,12 @@ def test_near_duplicate_families_find_edited_copies(spark):
     assert len({f for k in range(30) for f in families[k]}) == 30
 
 
+def test_catalog_rows_are_joined_with_matches_once(spark, small_dir):
+    """Only the names of a commit's pattern sets are unfolded; catalog rows are not repeated."""
+    plan = catalog.mine_catalog_repos(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Generate explode(") == 1
+
+
 def test_near_duplicate_families_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     texts = []
