@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.regex import search, search_any
+from commitlens.functions.regex import search
 from commitlens.operators.commits import COMMIT_KEY, commit_file_stats, commit_times
+from commitlens.operators.mining import label_commits, mine_commits
 from commitlens.operators.ordering import neighbours
-from commitlens.plans.common import matches, pattern_sets
+from commitlens.plans.common import pattern_sets
 from commitlens.plans.mining import COMMIT_FILE_STATS_SQL, LOAD_PATTERN_SETS_SQL, MINE_COMMITS_SQL
 from commitlens.sources.tables import Tables
 
@@ -76,9 +75,12 @@ def pair_controls(spark: SparkSession, base: str) -> DataFrame:
     history is not gathered in one task.
     """
     t = Tables(spark, base)
-    found = matches(spark, base).select("pattern_set", *COMMIT_KEY, "lines_changed").checkpoint()
-    regexes = reduce(lambda a, s: [*a, *s.regexes], pattern_sets(spark, base), [])
-    hit = t.commit_log.where(search_any(F.col("message"), regexes)).select(*COMMIT_KEY)
+    sets = pattern_sets(spark, base)
+    # Messages are searched once, for the matches and for what cannot be a control.
+    labelled = label_commits(t.commit_log, sets).checkpoint()
+    found = (mine_commits(t.commit_log, t.changed_files, sets, labelled=labelled)
+             .select("pattern_set", *COMMIT_KEY, "lines_changed").checkpoint())
+    hit = labelled.select(*COMMIT_KEY)
     small = commit_file_stats(t.changed_files).where("touches_suffix and files_changed < 10").select(*COMMIT_KEY, "lines_changed")
     times = commit_times(t.commit_log).select(*COMMIT_KEY, F.col("committed_at").alias("at"))
     # Of controls at one moment only the one with the least hash is ever taken.

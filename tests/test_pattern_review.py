@@ -9,7 +9,7 @@ import pytest
 
 from commitlens.operators import match_store
 from commitlens.operators.match_store import compare_matches, search_new_regexes, stored_matches, unsearched
-from commitlens.operators.mining import mine_commits
+from commitlens.operators.mining import label_commits, mine_commits
 from commitlens.operators.ordering import neighbours
 from commitlens.plans import pattern_review
 from commitlens.plans.common import pattern_sets
@@ -50,3 +50,16 @@ def test_neighbours_cross_partitions(spark):
     for g, t, _ in rows:
         known = [v for h, _, v in rows if h == g and v is not None]
         assert found[g, t] == (max((v for v in known if v <= t), default=None), min((v for v in known if v > t), default=None))
+
+
+def test_neighbours_read_no_frame_that_is_open_towards_the_end(spark):
+    """Such a frame is counted anew for every row, so a repository with much history would take for ever."""
+    found = neighbours(spark.range(10).selectExpr("'a' as g", "id as t", "id as v"), ["g"], ["t"], "v")
+    assert "unboundedfollowing" not in found._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_controls_search_messages_once(spark, small_dir, monkeypatch):
+    searched = []
+    monkeypatch.setattr(pattern_review, "label_commits", lambda log, sets: searched.append(log) or label_commits(log, sets))
+    plan = pattern_review.pair_controls(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+    assert len(searched) == 1 and "RLIKE" not in plan
