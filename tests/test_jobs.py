@@ -269,6 +269,12 @@ def test_near_duplicate_families_find_edited_copies(spark):
     assert len({f for k in range(30) for f in families[k]}) == 30
 
 
+def test_near_duplicate_families_broadcast_no_messages(spark):
+    found = learning.near_duplicate_families(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d")], "k int, text string"))
+    assert len({r.family for r in found.collect()}) == 2
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_catalog_rows_are_joined_with_matches_once(spark, small_dir):
     """Only the names of a commit's pattern sets are unfolded; catalog rows are not repeated."""
     plan = catalog.mine_catalog_repos(spark, small_dir)._jdf.queryExecution().analyzed().toString()
