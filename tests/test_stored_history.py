@@ -69,3 +69,16 @@ def test_index_of_a_commit_whose_messages_differ(spark):
         ("abc", 2), ("bcd", 2), ("bce", 1), ("cda", 1), ("dab", 1), ("e\u0301t", 1), ("\u0301te", 1), ("\u00e9te", 1)], key=repr)
     assert rows_of(search_index(spark, folder, "abc")) == [("r", "a", 3, "z"), ("r", "e", 2, "y")]
     assert rows_of(search_index(spark, folder, "^ab$")) == [("r", "c", 1, "x")]
+
+
+def test_a_part_is_indexed_by_many_tasks(spark):
+    # Made-up messages of 20 MB in all: one part, whose files and postings are shared out.
+    log = spark.range(2000).selectExpr("'r' repo_url", "cast(id as string) commit_hash", "concat(repeat('fast ', 2000), id % 2) message",
+                                       "1 ingested_at", "'x' author_name", "1 committed_at")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    add_messages(log, folder)
+    messages, postings = spark.read.parquet(f"{folder}/messages"), spark.read.parquet(f"{folder}/postings")
+    assert messages.select("part").distinct().count() == 1 and len(messages.inputFiles()) > 1
+    assert postings.count() < 2000
+    assert rows_of(trigram_counts(spark, folder)) == sorted([(t, 2000) for t in ("fas", "ast", "st ", "t f", " fa")] + [("t 0", 1000), ("t 1", 1000)], key=repr)
+    assert search_index(spark, folder, "t 1$").count() == 1000
