@@ -18,7 +18,6 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +56,6 @@ class WordIds:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words = most_words
-        # Byte-level vocabularies write a byte that prints as itself, and the others as 256, 257 and so on.
-        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self.characters = dict(zip([b for b in range(256) if b not in shown], range(256, 512)))
         self.clear()
 
     def clear(self) -> None:
@@ -71,21 +67,15 @@ class WordIds:
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One after another: a batch starts threads whose memory an idle worker keeps, and the model's own
+        # ``tokenize`` never frees some of what it takes at each call.
+        found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
         """Tokenize new words and return their entries."""
-        # A lower-case word of letters is one unit of the vocabulary's merges, written in byte characters.
-        plain = np.array([w.isalpha() and w == w.lower() and is_normalized("NFC", w) for w in words], bool)
-        keys = np.concatenate((keys[plain], keys[~plain]))
-        merge = self.tokenizer.model.tokenize
-        found = [[t.id for t in merge(w if w.isascii() else w.encode().decode("latin-1").translate(self.characters))]
-                 for w in (w for w, ok in zip(words, plain) if ok)]
-        ids, sizes = self._encode([w for w, ok in zip(words, plain) if not ok])
-        sizes = np.concatenate((np.fromiter(map(len, found), np.int64, len(found)), sizes))
-        ids = np.concatenate((np.fromiter(chain.from_iterable(found), np.uint32), ids))
+        ids, sizes = self._encode(words)
         slots = (keys & np.uint64(len(self.slots) - 1)).astype(np.int64)
         self.slots[slots] = keys
         entries = np.arange(len(self.starts), len(self.starts) + len(keys), dtype=np.int32)
@@ -93,9 +83,7 @@ class WordIds:
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
         self.sizes = np.concatenate((self.sizes, sizes))
         self.ids = np.concatenate((self.ids, ids))
-        out = np.empty(len(keys), np.int32)
-        out[np.argsort(~plain, kind="stable")] = entries  # entries are in the order plain words first
-        return out
+        return entries
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and their number per text."""
@@ -237,5 +225,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, settings:
             yield batch
         if waiting:
             yield place(waiting, True)[0]
+        del words
+        pa.system_memory_pool().release_unused()  # else the worker keeps the freed memory while it is idle
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)

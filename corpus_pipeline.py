@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.llm import context_packing, decontamination, language_id, near_duplicates, secret_scan
-from commitlens.session import scratch_path
+from commitlens.session import apply_job_conf, scratch_path
 from commitlens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without a letter, and those in none of the languages that ``lang`` names."""
+    apply_job_conf(spark)
     model = language_id.train(docs)
     if not model.languages:
         return docs
@@ -33,6 +34,7 @@ def _by_place(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies, the first in the stored table; repeated rows are copies."""
+    apply_job_conf(spark)
     rows = _by_place(docs)
     found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"),
                                             near_duplicates.Settings(percent=80, bands=25, rows=4))
@@ -42,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
+    apply_job_conf(spark)
     rows = _by_place(docs)
     copies = decontamination.benchmark_copies(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, base, "benchmark"))
     return rows.join(copies.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
@@ -49,12 +52,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace every secret by a mask; all documents stay."""
+    apply_job_conf(spark)
     masked = secret_scan.mask_secrets(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
+    apply_job_conf(spark)
     return context_packing.pack_documents(docs)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -55,3 +56,19 @@ def test_empty_documents_pass_all_stages(spark, tmp_path):
     docs = stored(spark, [], tmp_path / "d")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
+    spark.createDataFrame([(1, "some item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = stored(spark, [(1, "a word")], tmp_path / "d")
+    long_texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 20000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["n"])
+
+    for _, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs, str(tmp_path))
+        found = [r.n for r in long_texts.mapInArrow(sizes, "n long").collect()]
+        assert sum(found) >= 400 * 100_000 and max(found) < 4 << 20
